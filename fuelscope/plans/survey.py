@@ -22,14 +22,19 @@ def current_rows(records: DataFrame, manifest: DataFrame) -> DataFrame:
     return keep_current(records.select(*RECORD_COLUMNS), manifest)
 
 
-def clean_observations(current: DataFrame, dot_only: bool = False) -> DataFrame:
-    """Current rows with a valid price, as ``CLEAN_COLUMNS``.
+def priced_rows(current: DataFrame, dot_only: bool = False) -> DataFrame:
+    """Current rows with a valid price: all columns plus ``price``.
 
     ``dot_only`` switches to the dot-decimal parser.
     """
     parse = parse_price_dot_only if dot_only else parse_price
     priced = current.withColumn("price", parse("price_raw"))
-    return priced.filter(F.col("price").isNotNull()).select(*CLEAN_COLUMNS)
+    return priced.filter(F.col("price").isNotNull())
+
+
+def clean_observations(current: DataFrame, dot_only: bool = False) -> DataFrame:
+    """Current rows with a valid price, as ``CLEAN_COLUMNS``."""
+    return priced_rows(current, dot_only).select(*CLEAN_COLUMNS)
 
 
 def load_current(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,8 +44,12 @@ def load_current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_clean(spark: SparkSession, base_dir: str, dot_only: bool = False) -> DataFrame:
-    """Clean observations from the tables in ``base_dir``."""
-    return clean_observations(load_current(spark, base_dir), dot_only=dot_only)
+    """Priced current rows from the tables in ``base_dir``.
+
+    All survey columns are kept (questions that group by tax id need it);
+    each plan reads only the columns it uses.
+    """
+    return priced_rows(load_current(spark, base_dir), dot_only=dot_only)
 
 
 def reload_by_file_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,7 +59,7 @@ def reload_by_file_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_observations_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current rows with a valid default-parsed price."""
-    return load_clean(spark, base_dir)
+    return clean_observations(load_current(spark, base_dir))
 
 
 # Reference SQL (DuckDB dialect) over the tables registered as views under
@@ -84,10 +93,12 @@ current_rows AS (
 """
 
 CLEAN_ROWS_CTE = CURRENT_ROWS_CTE + f""",
+priced AS (
+  SELECT * FROM (SELECT *, {price_parse_sql('price_raw')} AS price FROM current_rows)
+  WHERE price IS NOT NULL),
 clean AS (
-  SELECT file_name, state, city, station, district, product, brand, collected_on, price FROM (
-    SELECT *, {price_parse_sql('price_raw')} AS price FROM current_rows) WHERE price IS NOT NULL)
+  SELECT file_name, state, city, station, district, product, brand, collected_on, price FROM priced)
 """
 
-CURRENT_ROWS_SQL = f"WITH {CURRENT_ROWS_CTE} SELECT * FROM current_rows"
+RELOAD_BY_FILE_SQL = f"WITH {CURRENT_ROWS_CTE} SELECT * FROM current_rows"
 CLEAN_OBSERVATIONS_SQL = f"WITH {CLEAN_ROWS_CTE} SELECT * FROM clean"
