@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -57,3 +59,27 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``fuelscope`` importable in executors' Python workers.
+
+    Plans that run Python on executors (pandas UDFs, ``mapInPandas``,
+    ``applyInPandas``) need the package there. This zips the installed
+    package once per application and adds it with ``addPyFile``, as
+    ``--py-files`` would; the zip is read only by the driver, which serves it
+    to the executors.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import fuelscope
+    package_dir = os.path.dirname(os.path.abspath(fuelscope.__file__))
+    staging = tempfile.mkdtemp(prefix="fuelscope-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "fuelscope"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="fuelscope")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
