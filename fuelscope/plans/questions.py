@@ -8,8 +8,11 @@
 5. The cities with the highest and lowest mean of one product (``city_extremes``).
 6. The k districts of one city with the highest mean, per product (``top_districts``).
 
-Each takes clean observations (see :mod:`fuelscope.plans.survey`) and
-returns a small DataFrame. Literals of the original questions (``SP``,
+Each takes survey rows with a ``price`` column -- clean observations, or
+priced rows where an invalid price is NULL (see :mod:`fuelscope.plans.survey`)
+-- and ignores rows without a valid price. Each filters its keys first and
+only then drops invalid prices, so the price parse runs only on matching
+rows. Each returns a small DataFrame. Literals of the original questions (``SP``,
 ``RECIFE``, the products, k = 3) are parameters with those defaults, and all
 matching is exact and case-sensitive. Every question is one plan over one
 scan: filters and the needed columns reach the Parquet reader, groups are
@@ -32,7 +35,7 @@ from pyspark.sql import functions as F
 from fuelscope.operators.aggregates import (mean_from, median_price, n_rows,
                                             rounded_mean_from, stddev_price)
 from fuelscope.operators.ranking import best_per_group, extremes, top_k
-from fuelscope.plans.survey import load_clean
+from fuelscope.plans.survey import load_priced, valid_price
 from fuelscope.schema import (ALL_PRODUCTS, DIESEL_PRODUCTS, TOP_STATION_PRODUCTS,
                               UNBRANDED_LABEL)
 
@@ -49,7 +52,7 @@ def _requested(spark: SparkSession, products: Sequence[str]) -> DataFrame:
 
 def state_product_mean(clean: DataFrame, state: str = "SP", product: str = "DIESEL") -> DataFrame:
     """Question 0: ``avg_price, n`` of one product in one state (NULL mean when n = 0)."""
-    rows = clean.filter((F.col("state") == state) & (F.col("product") == product))
+    rows = valid_price(clean.filter((F.col("state") == state) & (F.col("product") == product)))
     return rows.agg(mean_from(F.sum("price"), n_rows()).alias("avg_price"),
                     n_rows().alias("n"))
 
@@ -62,7 +65,7 @@ def product_stats(clean: DataFrame, products: Sequence[str] = tuple(ALL_PRODUCTS
     that is undefined, reports 0.0. The deviation is the population one, or
     the sample one with ``sample=True``.
     """
-    stats = (clean.filter(F.col("product").isin(list(products)))
+    stats = (valid_price(clean.filter(F.col("product").isin(list(products))))
              .groupBy("product")
              .agg(n_rows().alias("n"), F.sum("price").alias("_sum"),
                   median_price().alias("median_price"),
@@ -85,7 +88,7 @@ def product_median_approx(clean: DataFrame, products: Sequence[str] = tuple(ALL_
     ``n / accuracy`` of the middle; the sketches are merged across
     partitions, so no group is gathered whole.
     """
-    stats = (clean.filter(F.col("product").isin(list(products)))
+    stats = (valid_price(clean.filter(F.col("product").isin(list(products))))
              .groupBy("product")
              .agg(n_rows().alias("n"),
                   F.percentile_approx("price", 0.5, accuracy).cast("double").alias("median_approx")))
@@ -98,7 +101,7 @@ def top_stations(clean: DataFrame, state: str = "SP",
                  products: Sequence[str] = tuple(TOP_STATION_PRODUCTS), k: int = 3,
                  round_to: int | None = None) -> DataFrame:
     """Question 2: ``product, rank, station, avg_price`` for the k best stations."""
-    rows = clean.filter((F.col("state") == state) & F.col("product").isin(list(products)))
+    rows = valid_price(clean.filter((F.col("state") == state) & F.col("product").isin(list(products))))
     means = _group_means(rows, ["product", "station"], round_to)
     return top_k(means, ["product"], "avg_price", "station", k).select(
         "product", "rank", "station", "avg_price")
@@ -107,7 +110,7 @@ def top_stations(clean: DataFrame, state: str = "SP",
 def top_state(clean: DataFrame, products: Sequence[str] = tuple(DIESEL_PRODUCTS),
               round_to: int | None = None) -> DataFrame:
     """Question 3: ``product, state, avg_price``, the state with the highest mean."""
-    rows = clean.filter(F.col("product").isin(list(products)))
+    rows = valid_price(clean.filter(F.col("product").isin(list(products))))
     means = _group_means(rows, ["product", "state"], round_to)
     return best_per_group(means, ["product"], "avg_price", "state").select(
         "product", "state", "avg_price")
@@ -125,7 +128,7 @@ def brand_max_price(clean: DataFrame, state: str = "SP", keep_unbranded: bool =
         rows = rows.withColumn("brand", label.otherwise(F.col("brand")))
     else:
         rows = rows.filter(F.col("brand").isNotNull())
-    return rows.groupBy("brand").agg(F.max("price").cast("double").alias("max_price"))
+    return valid_price(rows).groupBy("brand").agg(F.max("price").cast("double").alias("max_price"))
 
 
 def city_extremes(clean: DataFrame, product: str = "DIESEL", round_to: int | None = None) -> DataFrame:
@@ -133,7 +136,7 @@ def city_extremes(clean: DataFrame, product: str = "DIESEL", round_to: int | Non
 
     Cities are grouped by name alone, across states.
     """
-    means = _group_means(clean.filter(F.col("product") == product), ["city"], round_to)
+    means = _group_means(valid_price(clean.filter(F.col("product") == product)), ["city"], round_to)
     return extremes(means, [], "avg_price", "city").select("extreme", "city", "avg_price")
 
 
@@ -141,7 +144,7 @@ def top_districts(clean: DataFrame, city: str = "RECIFE",
                   products: Sequence[str] = tuple(DIESEL_PRODUCTS), k: int = 3,
                   round_to: int | None = None) -> DataFrame:
     """Question 6: ``product, rank, district, avg_price`` for one city (any state)."""
-    rows = clean.filter((F.col("city") == city) & F.col("product").isin(list(products)))
+    rows = valid_price(clean.filter((F.col("city") == city) & F.col("product").isin(list(products))))
     means = _group_means(rows, ["product", "district"], round_to)
     return top_k(means, ["product"], "avg_price", "district", k).select(
         "product", "rank", "district", "avg_price")
@@ -154,7 +157,7 @@ def product_quartiles(clean: DataFrame) -> DataFrame:
     so ``q2`` is the exact median.
     """
     quartiles = F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    stats = clean.groupBy("product").agg(
+    stats = valid_price(clean).groupBy("product").agg(
         n_rows().alias("n"), F.min("price").alias("_min"), F.max("price").alias("_max"),
         quartiles.alias("_q"))
     return stats.select("product", "n", F.col("_min").cast("double").alias("min_price"),
@@ -166,63 +169,63 @@ def product_quartiles(clean: DataFrame) -> DataFrame:
 # Table-level entry points: each reads the tables in ``base_dir``.
 
 def state_product_mean_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return state_product_mean(load_clean(spark, base_dir))
+    return state_product_mean(load_priced(spark, base_dir))
 
 
 def product_stats_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return product_stats(load_clean(spark, base_dir))
+    return product_stats(load_priced(spark, base_dir))
 
 
 def product_stats_sample_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return product_stats(load_clean(spark, base_dir), sample=True)
+    return product_stats(load_priced(spark, base_dir), sample=True)
 
 
 def product_median_approx_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return product_median_approx(load_clean(spark, base_dir))
+    return product_median_approx(load_priced(spark, base_dir))
 
 
 def top_stations_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_stations(load_clean(spark, base_dir))
+    return top_stations(load_priced(spark, base_dir))
 
 
 def top_stations_rounded_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_stations(load_clean(spark, base_dir), round_to=2)
+    return top_stations(load_priced(spark, base_dir), round_to=2)
 
 
 def top_state_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_state(load_clean(spark, base_dir))
+    return top_state(load_priced(spark, base_dir))
 
 
 def top_state_rounded_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_state(load_clean(spark, base_dir), round_to=2)
+    return top_state(load_priced(spark, base_dir), round_to=2)
 
 
 def brand_max_price_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return brand_max_price(load_clean(spark, base_dir))
+    return brand_max_price(load_priced(spark, base_dir))
 
 
 def brand_max_price_unbranded_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return brand_max_price(load_clean(spark, base_dir), keep_unbranded=True)
+    return brand_max_price(load_priced(spark, base_dir), keep_unbranded=True)
 
 
 def city_extremes_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return city_extremes(load_clean(spark, base_dir))
+    return city_extremes(load_priced(spark, base_dir))
 
 
 def city_extremes_rounded_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return city_extremes(load_clean(spark, base_dir), round_to=2)
+    return city_extremes(load_priced(spark, base_dir), round_to=2)
 
 
 def top_districts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_districts(load_clean(spark, base_dir))
+    return top_districts(load_priced(spark, base_dir))
 
 
 def top_districts_rounded_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_districts(load_clean(spark, base_dir), round_to=2)
+    return top_districts(load_priced(spark, base_dir), round_to=2)
 
 
 def product_quartiles_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return product_quartiles(load_clean(spark, base_dir))
+    return product_quartiles(load_priced(spark, base_dir))
 
 
 # Reference SQL (DuckDB) for the questions, over the clean rows defined in

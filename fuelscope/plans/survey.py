@@ -22,14 +22,28 @@ def current_rows(records: DataFrame, manifest: DataFrame) -> DataFrame:
     return keep_current(records.select(*RECORD_COLUMNS), manifest)
 
 
+def with_price(current: DataFrame, dot_only: bool = False) -> DataFrame:
+    """Current rows plus ``price`` (NULL where the raw price is invalid).
+
+    Questions filter their keys on this frame *before* :func:`valid_price`:
+    Spark evaluates merged filters in the order they were written, so the
+    cheap key tests then spare most rows the price parse.
+    """
+    parse = parse_price_dot_only if dot_only else parse_price
+    return current.withColumn("price", parse("price_raw"))
+
+
+def valid_price(rows: DataFrame) -> DataFrame:
+    """Rows whose price is valid."""
+    return rows.filter(F.col("price").isNotNull())
+
+
 def priced_rows(current: DataFrame, dot_only: bool = False) -> DataFrame:
     """Current rows with a valid price: all columns plus ``price``.
 
     ``dot_only`` switches to the dot-decimal parser.
     """
-    parse = parse_price_dot_only if dot_only else parse_price
-    priced = current.withColumn("price", parse("price_raw"))
-    return priced.filter(F.col("price").isNotNull())
+    return valid_price(with_price(current, dot_only))
 
 
 def clean_observations(current: DataFrame, dot_only: bool = False) -> DataFrame:
@@ -52,6 +66,11 @@ def load_clean(spark: SparkSession, base_dir: str, dot_only: bool = False) -> Da
     return priced_rows(load_current(spark, base_dir), dot_only=dot_only)
 
 
+def load_priced(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current rows with a ``price`` column that is NULL where invalid (see :func:`with_price`)."""
+    return with_price(load_current(spark, base_dir))
+
+
 def reload_by_file_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current survey table: rows of each file's latest load."""
     return load_current(spark, base_dir)

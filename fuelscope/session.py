@@ -21,6 +21,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Cost of opening a file when packing input splits: with the 4 MB
+    # default a small table becomes one or two tasks; large inputs are split
+    # at spark.sql.files.maxPartitionBytes either way.
+    "spark.sql.files.openCostInBytes": str(1024 * 1024),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
