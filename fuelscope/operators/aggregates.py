@@ -56,22 +56,18 @@ def median_price(col: str = "price") -> Column:
     return F.median(col)
 
 
-def stddev_price(col: str = "price", sample: bool = False) -> Column:
-    """Population (default) or sample standard deviation, independent of row order.
-
-    Built from exact decimal aggregates: with sums in integer units of the
-    price's last digit, ``n * sum(x^2) - sum(x)^2`` is an exact integer, so
-    the only roundings are the final division and square root, and the
-    result does not depend on how rows were partitioned (a floating-point
-    running variance does, in its last bits). Should the exact integer
-    overflow 38 digits, the same formula is evaluated in double precision.
-    A single row, or all-equal prices, give exactly 0; the sample deviation
-    of one row is NULL.
+def stddev_from_sums(n: Column, s1: Column, s2: Column, sample: bool = False) -> Column:
+    """Standard deviation from a count and exact decimal sums of ``x`` and ``x^2``.
+
+    With the sums in integer units of the price's last digit (10^-4),
+    ``n * sum(x^2) - sum(x)^2`` is an exact integer -- exactly 0 when all
+    values are equal -- so the only roundings are the final division and
+    square root, and the result does not depend on how rows were
+    partitioned (a floating-point running variance does, in its last bits).
+    Should the exact integer overflow 38 digits, the same formula is
+    evaluated in double precision. NULL for no rows, and for the sample
+    deviation of one row.
     """
-    x = F.col(col)
-    n = F.count(x)
-    s1 = F.sum(x)
-    s2 = F.sum(x * x)
     units1 = (s1 * F.lit(10 ** 4)).cast("decimal(38,0)")
     units2 = (s2 * F.lit(10 ** 8)).cast("decimal(38,0)")
     n_dec = n.cast("decimal(38,0)")
@@ -80,7 +76,15 @@ def stddev_price(col: str = "price", sample: bool = False) -> Column:
     numerator = F.coalesce(exact.cast("double"), approx)
     denominator = n.cast("double") * ((n - 1) if sample else n).cast("double") * 1e8
     variance = F.greatest(numerator / denominator, F.lit(0.0))
-    constant = F.min(x) == F.max(x)
-    return F.when(n == 0, F.lit(None)).when(
-        constant, F.when(n > 1, F.lit(0.0)).otherwise(F.lit(None) if sample else F.lit(0.0))
-    ).otherwise(F.sqrt(variance))
+    undefined = (n == 0) | ((n == 1) if sample else F.lit(False))
+    return F.when(~undefined, F.sqrt(variance))
+
+
+def stddev_price(col: str = "price", sample: bool = False) -> Column:
+    """Population (default) or sample standard deviation, independent of row order.
+
+    See :func:`stddev_from_sums`; the sums are ordinary aggregates, combined
+    before the shuffle.
+    """
+    x = F.col(col)
+    return stddev_from_sums(F.count(x), F.sum(x), F.sum(x * x), sample)
