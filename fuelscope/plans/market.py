@@ -1,6 +1,6 @@
 """Market structure: resale margins, brand premiums and price spread within cities.
 
-These go beyond the original questions but read the same survey rows:
+These go beyond the survey questions but read the same survey rows:
 the purchase price column (``Valor de Compra``), the distributor brand and
 the retailer tax id. All are grouped aggregates combined before their
 shuffle, plus windows over the (much smaller) aggregates.

@@ -12,7 +12,7 @@ Each takes survey rows with a ``price`` column -- clean observations, or
 priced rows where an invalid price is NULL (see :mod:`fuelscope.plans.survey`)
 -- and ignores rows without a valid price. Each filters its keys first and
 only then drops invalid prices, so the price parse runs only on matching
-rows. Each returns a small DataFrame. Literals of the original questions (``SP``,
+rows. Each returns a small DataFrame. The literals of the questions (``SP``,
 ``RECIFE``, the products, k = 3) are parameters with those defaults, and all
 matching is exact and case-sensitive. Every question is one plan over one
 scan: filters and the needed columns reach the Parquet reader, groups are

@@ -9,7 +9,8 @@ from fuelscope.schema import RECORD_COLUMNS, SURVEY_FIELDS
 RECORD_DDL = ", ".join(f"{c} {'bigint' if c == 'load_id' else 'string'}" for c in RECORD_COLUMNS)
 MANIFEST_DDL = "load_id bigint, file_name string, loaded_at timestamp"
 
-# The golden rows: (state, city, station, district, product, price_raw, brand).
+# The golden rows, made up for the tests: (state, city, station, district, product,
+# price_raw, brand). Station names, tax ids and prices are invented.
 GOLDEN = [
     ("SP", "SANTOS", "POSTO A", "CENTRO", "GASOLINA", "4,00", "ALFA"),
     ("SP", "SANTOS", "POSTO B", "CENTRO", "GASOLINA", "R$ 5,00", "BETA"),

@@ -10,6 +10,7 @@ from tests.helpers import RECORD_DDL, manifest, record, sorted_rows
 
 
 def _records(spark):
+    # Loads and rows made up for the test.
     rows = [
         record(1, "a.csv", city="X", price_raw="1,00"),
         record(1, "a.csv", city="Y", price_raw="2,00"),

@@ -9,6 +9,7 @@ from fuelscope.schema import SURVEY_HEADER
 from fuelscope.session import fresh_work_dir
 from fuelscope.sources.landing import archive_members, finished_downloads, newest_download, zip_lines
 
+# Survey lines made up for the test (invented stations, tax ids and addresses).
 ROW = "SE;SP;SANTOS;POSTO A;00.000.001/0001-01;RUA X;10;;CENTRO;11000-000;DIESEL;01/02/2021;5,49;;R$ / litro;ALFA"
 QUOTED = 'SE;SP;SANTOS;"POSTO; FILIAL";00.000.002/0001-02;RUA X;10;;CENTRO;11000-000;DIESEL;01/02/2021;n/d;;R$ / litro;'
 
@@ -34,6 +35,7 @@ def _folder(spark):
         ("/d/a.csv", csv_crlf),
         ("/d/b.zip", _zip({"p1.csv": member, "p2.csv": member, "LEIAME.txt": b"leia"})),
         ("/d/c.csv.part", csv_crlf[:40]), ("/d/D.CSV", csv_crlf), ("/d/e.json", b"{}"),
+        # broken.zip is deliberately corrupt bytes, made up for the test.
         ("/d/empty.csv", b""), ("/d/broken.zip", b"PK not a zip"),
         ("/d/bad.csv", b"Estado;Cidade\n" + ROW.encode()),
     ])
