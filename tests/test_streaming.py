@@ -109,3 +109,30 @@ def test_landing_stream_matches_batch(spark):
             query.awaitTermination()
     batch = landing_ingest_job(spark, folder, fresh_work_dir(spark, "test-landing-batch"))
     assert sorted_rows(read_landed(spark, f"{root}/landed")) == sorted_rows(batch)
+
+
+def test_monthly_publisher_honours_reloads_and_lateness(spark):
+    from fuelscope.streaming.monthly import read_published, start_monthly_publisher
+    # Loads and rows made up for the test.
+    def row(load, file, day, price):
+        return record(load, file, state="SP", product="GNV", collected_on=day, price_raw=price)
+    records = spark.createDataFrame([
+        row(1, "a.csv", "05/01/2021", "2,00"), row(1, "a.csv", "20/01/2021", "4,00"),
+        row(2, "a.csv", "05/01/2021", "3,00"),                       # a.csv reloaded before January closes
+        row(3, "b.csv", "10/02/2021", "5,00"),
+        row(4, "c.csv", "01/04/2021", "7,00"),                       # April closes January and February
+        row(5, "d.csv", "15/01/2021", "99,00"),                      # too late for January
+    ], RECORD_DDL)
+    loads = manifest(spark, [(1, "a.csv", "2021-02-01 00:00:00"), (2, "a.csv", "2021-02-02 00:00:00"),
+                             (3, "b.csv", "2021-03-01 00:00:00"), (4, "c.csv", "2021-05-01 00:00:00"),
+                             (5, "d.csv", "2021-06-01 00:00:00")])
+    inbox = fresh_work_dir(spark, "test-publisher-in")
+    os.makedirs(inbox)
+    root = fresh_work_dir(spark, "test-publisher")
+    for i in range(1, 6):
+        _stage(loads.filter(F.col("load_id") == i), inbox, f"load{i}", 3_000_000 + i)
+        query = start_monthly_publisher(parquet_stream(spark, inbox, loads.schema), records, root,
+                                        f"{root}/cp", lateness_days=45, available_now=True)
+        query.awaitTermination()
+    got = sorted_rows(read_published(spark, root).selectExpr("cast(month as string)", "n", "avg_price"))
+    assert got == [("2021-01-01", 1, 3.0), ("2021-02-01", 1, 5.0)]
