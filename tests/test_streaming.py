@@ -136,3 +136,14 @@ def test_monthly_publisher_honours_reloads_and_lateness(spark):
         query.awaitTermination()
     got = sorted_rows(read_published(spark, root).selectExpr("cast(month as string)", "n", "avg_price"))
     assert got == [("2021-01-01", 1, 3.0), ("2021-02-01", 1, 5.0)]
+
+
+def test_monthly_publisher_matches_batch_months(spark, sf_small):
+    from fuelscope.plans.trends import monthly_product_means_from_tables
+    from fuelscope.streaming.monthly import streaming_monthly_means_from_tables
+    published = streaming_monthly_means_from_tables(spark, sf_small)
+    batch = monthly_product_means_from_tables(spark, sf_small)
+    latest = batch.agg(F.max("month")).first()[0]
+    closed = batch.filter(F.date_add(F.col("month"), 62) <= F.lit(latest))
+    assert published.count() > 0
+    assert sorted_rows(published) == sorted_rows(closed.select(*published.columns))
