@@ -153,3 +153,16 @@ def streaming_monthly_means_from_tables(spark: SparkSession, base_dir: str) -> D
                                     f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
     return read_published(spark, root)
+
+
+def _reference_sql() -> str:
+    from fuelscope.plans.trends import MONTHLY_PRODUCT_MEANS_SQL
+    return f"""
+WITH m AS ({MONTHLY_PRODUCT_MEANS_SQL})
+SELECT * FROM m WHERE month + INTERVAL 62 DAY <= (SELECT max(month) FROM m)
+"""
+
+
+# Reference SQL (DuckDB) when the table's loads arrive as one batch: the
+# months closed by the latest month seen, from the current rows.
+STREAMING_MONTHLY_MEANS_SQL = _reference_sql()
