@@ -68,6 +68,7 @@ def newest_download_from_tables(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def zip_scan_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text lines of the CSV members of every ZIP file in the landing table."""
     return zip_lines(_landing(spark, base_dir))
 
 

@@ -177,6 +177,7 @@ def product_stats_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def product_stats_sample_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Question 1 with the sample standard deviation (0.0 where undefined)."""
     return product_stats(load_priced(spark, base_dir), sample=True)
 
 
@@ -189,6 +190,7 @@ def top_stations_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_stations_rounded_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Question 2 ranking station means rounded half away from zero to cents."""
     return top_stations(load_priced(spark, base_dir), round_to=2)
 
 
@@ -197,6 +199,7 @@ def top_state_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_state_rounded_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Question 3 choosing the highest state mean rounded to cents."""
     return top_state(load_priced(spark, base_dir), round_to=2)
 
 
@@ -205,6 +208,7 @@ def brand_max_price_from_tables(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def brand_max_price_unbranded_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Question 4 keeping missing and empty brands as SEM BANDEIRA."""
     return brand_max_price(load_priced(spark, base_dir), keep_unbranded=True)
 
 
@@ -213,6 +217,7 @@ def city_extremes_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def city_extremes_rounded_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Question 5 on city means rounded to cents."""
     return city_extremes(load_priced(spark, base_dir), round_to=2)
 
 
@@ -221,6 +226,7 @@ def top_districts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_districts_rounded_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Question 6 ranking district means rounded to cents."""
     return top_districts(load_priced(spark, base_dir), round_to=2)
 
 
