@@ -2,15 +2,17 @@
 
 Prices are ``decimal(12,4)``, so sums are exact and do not depend on row
 order or partitioning; a mean is the exact decimal sum turned into a double
-and divided by the count. Exact medians and quantiles use Spark's
-``percentile``, which keeps a count per distinct price and combines those
-maps before the shuffle; survey prices have few distinct values per group,
-so the maps stay small even when one group holds a third of all rows.
+and divided by the count. Exact medians and quantiles are read off price
+value counts (:func:`price_distribution`): counting per (group, price)
+first spreads even a group holding a third of all rows over many tasks,
+and the per-group step then sees one row per distinct price.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -88,3 +90,29 @@ def stddev_price(col: str = "price", sample: bool = False) -> Column:
     """
     x = F.col(col)
     return stddev_from_sums(F.count(x), F.sum(x), F.sum(x * x), sample)
+
+
+def price_distribution(df: DataFrame, keys: Sequence[str], fractions: Sequence[float] = (0.5,),
+                       sample: bool = False) -> DataFrame:
+    """Exact statistics per group from price value counts.
+
+    First ``(keys, price)`` -> count: a shuffle keyed by price as well, so a
+    group holding a third of all rows is spread over many tasks and its
+    repeated prices are combined map-side. Then, per group, the statistics
+    are read off at most one row per distinct price: ``n``, ``_sum`` (exact
+    decimal), ``mean``, ``stddev`` (population, or sample), ``min_price``,
+    ``max_price`` and ``q`` -- the ``fractions`` quantiles, interpolated
+    linearly between neighbouring sorted prices (``percentile`` with the
+    counts as frequencies), so 0.5 gives the exact median.
+    """
+    counts = df.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("_c"))
+    price, c = F.col("price"), F.col("_c")
+    stats = counts.groupBy(*keys).agg(
+        F.sum(c).alias("n"), F.sum(price * c).alias("_sum"), F.sum(price * price * c).alias("_sq"),
+        F.min(price).alias("_min"), F.max(price).alias("_max"),
+        F.percentile(price, F.array(*[F.lit(f) for f in fractions]), c).alias("q"))
+    return stats.select(
+        *keys, "n", "_sum", mean_from("_sum", "n").alias("mean"),
+        stddev_from_sums(F.col("n"), F.col("_sum"), F.col("_sq"), sample).alias("stddev"),
+        F.col("_min").cast("double").alias("min_price"), F.col("_max").cast("double").alias("max_price"),
+        "q")

@@ -32,8 +32,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelscope.operators.aggregates import (mean_from, median_price, n_rows,
-                                            rounded_mean_from, stddev_price)
+from fuelscope.operators.aggregates import (mean_from, n_rows, price_distribution,
+                                            rounded_mean_from)
 from fuelscope.operators.ranking import best_per_group, extremes, top_k
 from fuelscope.plans.survey import load_priced, valid_price
 from fuelscope.schema import (ALL_PRODUCTS, DIESEL_PRODUCTS, TOP_STATION_PRODUCTS,
@@ -47,7 +47,9 @@ def _group_means(df: DataFrame, keys: Sequence[str], round_to: int | None) -> Da
 
 
 def _requested(spark: SparkSession, products: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame([(p,) for p in dict.fromkeys(products)], "product string")
+    """The requested products as a one-column DataFrame, built in the JVM."""
+    values = F.array(*[F.lit(p) for p in dict.fromkeys(products)]).cast("array<string>")
+    return spark.range(1).select(F.explode(values).alias("product"))
 
 
 def state_product_mean(clean: DataFrame, state: str = "SP", product: str = "DIESEL") -> DataFrame:
@@ -65,19 +67,16 @@ def product_stats(clean: DataFrame, products: Sequence[str] = tuple(ALL_PRODUCTS
     that is undefined, reports 0.0. The deviation is the population one, or
     the sample one with ``sample=True``.
     """
-    stats = (valid_price(clean.filter(F.col("product").isin(list(products))))
-             .groupBy("product")
-             .agg(n_rows().alias("n"), F.sum("price").alias("_sum"),
-                  median_price().alias("median_price"),
-                  stddev_price(sample=sample).alias("stddev_price")))
+    rows = valid_price(clean.filter(F.col("product").isin(list(products))))
+    stats = price_distribution(rows, ["product"], sample=sample)
     joined = _requested(clean.sparkSession, products).join(stats, "product", "left")
     zero = F.lit(0.0)
     return joined.select(
         "product",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        F.coalesce(mean_from("_sum", "n"), zero).alias("avg_price"),
-        F.coalesce("median_price", zero).alias("median_price"),
-        F.coalesce("stddev_price", zero).alias("stddev_price"))
+        F.coalesce("mean", zero).alias("avg_price"),
+        F.coalesce(F.col("q")[0], zero).alias("median_price"),
+        F.coalesce("stddev", zero).alias("stddev_price"))
 
 
 def product_median_approx(clean: DataFrame, products: Sequence[str] = tuple(ALL_PRODUCTS),
@@ -156,14 +155,9 @@ def product_quartiles(clean: DataFrame) -> DataFrame:
     ``q1, q2, q3`` interpolate linearly between neighbouring sorted prices,
     so ``q2`` is the exact median.
     """
-    quartiles = F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    stats = valid_price(clean).groupBy("product").agg(
-        n_rows().alias("n"), F.min("price").alias("_min"), F.max("price").alias("_max"),
-        quartiles.alias("_q"))
-    return stats.select("product", "n", F.col("_min").cast("double").alias("min_price"),
-                        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q2"),
-                        F.col("_q")[2].alias("q3"),
-                        F.col("_max").cast("double").alias("max_price"))
+    stats = price_distribution(valid_price(clean), ["product"], fractions=(0.25, 0.5, 0.75))
+    return stats.select("product", "n", "min_price", F.col("q")[0].alias("q1"),
+                        F.col("q")[1].alias("q2"), F.col("q")[2].alias("q3"), "max_price")
 
 
 # Table-level entry points: each reads the tables in ``base_dir``.
