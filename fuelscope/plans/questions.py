@@ -80,7 +80,7 @@ def product_stats(clean: DataFrame, products: Sequence[str] = tuple(ALL_PRODUCTS
 
 
 def product_median_approx(clean: DataFrame, products: Sequence[str] = tuple(ALL_PRODUCTS),
-                          accuracy: int = 100_000) -> DataFrame:
+                          accuracy: int = 20_000) -> DataFrame:
     """Question 1's median as a quantile sketch: ``product, n, median_approx``.
 
     ``percentile_approx`` returns an observed price whose rank is within
