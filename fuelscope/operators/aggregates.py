@@ -70,8 +70,8 @@ def stddev_from_sums(n: Column, s1: Column, s2: Column, sample: bool = False) ->
     evaluated in double precision. NULL for no rows, and for the sample
     deviation of one row.
     """
-    units1 = (s1 * F.lit(10 ** 4)).cast("decimal(38,0)")
-    units2 = (s2 * F.lit(10 ** 8)).cast("decimal(38,0)")
+    units1 = F.try_multiply(s1, F.lit(10 ** 4)).cast("decimal(38,0)")
+    units2 = F.try_multiply(s2, F.lit(10 ** 8)).cast("decimal(38,0)")
     n_dec = n.cast("decimal(38,0)")
     exact = F.try_subtract(F.try_multiply(n_dec, units2), F.try_multiply(units1, units1))
     approx = (n.cast("double") * s2.cast("double") - s1.cast("double") * s1.cast("double")) * 1e8
@@ -92,6 +92,17 @@ def stddev_price(col: str = "price", sample: bool = False) -> Column:
     return stddev_from_sums(F.count(x), F.sum(x), F.sum(x * x), sample)
 
 
+def squares_times(price: Column, count: Column) -> Column:
+    """``price^2 * count`` exactly, as ``decimal(38,8)``.
+
+    A price below 10^8 with four decimals squares into ``decimal(24,8)``;
+    with a count below 10^13 the product fits 38 digits at full scale. (Left
+    to the default types the product would be ``decimal(46,8)``, which Spark
+    narrows by rounding to six decimals.)
+    """
+    return (price * price).cast("decimal(24,8)") * count.cast("decimal(13,0)")
+
+
 def price_distribution(df: DataFrame, keys: Sequence[str], fractions: Sequence[float] = (0.5,),
                        sample: bool = False) -> DataFrame:
     """Exact statistics per group from price value counts.
@@ -108,7 +119,7 @@ def price_distribution(df: DataFrame, keys: Sequence[str], fractions: Sequence[f
     counts = df.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("_c"))
     price, c = F.col("price"), F.col("_c")
     stats = counts.groupBy(*keys).agg(
-        F.sum(c).alias("n"), F.sum(price * c).alias("_sum"), F.sum(price * price * c).alias("_sq"),
+        F.sum(c).alias("n"), F.sum(price * c).alias("_sum"), F.sum(squares_times(price, c)).alias("_sq"),
         F.min(price).alias("_min"), F.max(price).alias("_max"),
         F.percentile(price, F.array(*[F.lit(f) for f in fractions]), c).alias("q"))
     return stats.select(

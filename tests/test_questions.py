@@ -97,3 +97,21 @@ def test_answers_do_not_depend_on_partitioning(spark, clean):
     shuffled = clean.repartition(5, "city")
     for build in (q.product_stats, q.top_stations, q.top_state, q.city_extremes, q.top_districts):
         assert sorted_rows(build(clean)) == sorted_rows(build(shuffled))
+
+
+def test_deviation_and_median_exact_for_four_decimal_prices(spark):
+    from fractions import Fraction
+    from statistics import median
+    from fuelscope.operators.aggregates import price_distribution
+    # Made-up prices with four decimals, many repeats.
+    prices = ["4.1234", "4.1235", "5.9999", "3.0001", "4.1234", "7.7777", "0.0001"] * 7 + ["6.5432"]
+    df = spark.createDataFrame([("X", p) for p in prices], "product string, p string").select(
+        "product", F.col("p").cast("decimal(12,4)").alias("price"))
+    row = price_distribution(df, ["product"]).collect()[0]
+    exact = [Fraction(p) for p in prices]
+    mean = sum(exact) / len(exact)
+    variance = sum((x - mean) ** 2 for x in exact) / len(exact)
+    assert row.stddev == pytest.approx(float(variance) ** 0.5, rel=1e-13)
+    assert row.q[0] == pytest.approx(float(median(exact)), rel=1e-15)
+    sample = price_distribution(df, ["product"], sample=True).collect()[0]
+    assert sample.stddev == pytest.approx(float(variance * len(exact) / (len(exact) - 1)) ** 0.5, rel=1e-13)
