@@ -59,3 +59,20 @@ def test_landing_folder_stream(spark):
     landed = read_landed(spark, f"{root}/landed")
     counts = {r.source_path.rsplit("/", 1)[1]: r["count"] for r in landed.groupBy("source_path").count().collect()}
     assert counts == {"a.csv": 1, "b.csv": 2}
+
+
+def test_report_jobs_from_files(spark):
+    from fuelscope.plans.reports import rdd_report_job, sql_report_job
+    folder = fresh_work_dir(spark, "t-report-files")
+    # Made-up survey lines: a quoted station name holding ';', a dot price and a comma price.
+    dot = ROW.replace('"POSTO; A"', "POSTO B").replace("5,49", "5.10")
+    comma = ROW.replace('"POSTO; A"', "POSTO C").replace("5,49", "4,90")
+    _write(folder, "a.csv", SURVEY_HEADER + "\n" + ROW + "\n" + dot + "\n" + comma + "\n")
+    detailed = sql_report_job(spark, read_survey_csv(spark, f"{folder}/*.csv"), fresh_work_dir(spark, "t-r1"))
+    facts = {(r.section, r.product, r.label, r.rank, r.name): r.value for r in detailed.collect()}
+    assert facts[(1, "DIESEL", "mean", None, None)] == 5.1        # only the dot price parses
+    compact = rdd_report_job(spark, read_survey_text(spark, f"{folder}/*.csv"), fresh_work_dir(spark, "t-r2"))
+    facts = {(r.section, r.product, r.label, r.rank, r.name): r.value for r in compact.collect()}
+    # Comma prices parse; the quoted ';' shifts the first row's date into the price field.
+    assert facts[(1, "DIESEL", "mean", None, None)] == pytest.approx(5.0)
+    assert {k[4] for k in facts if k[0] == 2} == {"POSTO B", "POSTO C"}
