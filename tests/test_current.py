@@ -72,3 +72,21 @@ def test_header_only_reload_empties_file(spark):
     apply_loads(records, loads.filter(F.col("load_id") == 3), table)
     assert read_survey_table(spark, table).filter(F.col("file_name") == "b.csv").count() == 0
     assert read_survey_table(spark, table).filter(F.col("file_name") == "a.csv").count() == 2
+
+
+def test_versioned_reads_with_and_without_partition_pruning(spark):
+    from pyspark.sql import types as T
+    from fuelscope.sources.versioned_table import read_current, write_versions
+    table = fresh_work_dir(spark, "test-versions")
+    schema = T.StructType([T.StructField("v", T.StringType()), T.StructField("k", T.StringType()),
+                           T.StructField("ver", T.LongType())])
+    for ver, rows in ((1, [("x1", "a", 1), ("y1", "b", 1)]), (2, [("x2", "a", 2)]), (3, [])):
+        data = spark.createDataFrame(rows, schema)
+        log = spark.createDataFrame([(k, ver, ver) for k in ("a", "b") if ver < 3 or k == "b"],
+                                    "k string, ver bigint, t bigint")
+        write_versions(data, log, table, key="k", version="ver")
+    write_versions(spark.createDataFrame([("x2", "a", 2)], schema),          # a rerun of version 2
+                   spark.createDataFrame([("a", 2, 2)], "k string, ver bigint, t bigint"), table, "k", "ver")
+    pruned = read_current(spark, table, schema, "k", "ver", ["t"])
+    plain = read_current(spark, table, schema, "k", "ver", ["t"], prune_limit=0)
+    assert sorted_rows(pruned) == sorted_rows(plain) == [("x2", "a", 2)]
