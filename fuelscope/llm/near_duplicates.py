@@ -228,9 +228,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that a kept one stands for."""
-    dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` without the documents that a kept one stands for.
+
+    An id stays while any of its rows is kept; rows with a null id stay.
+    """
+    dropped = near_duplicate_groups(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
+    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicates_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:

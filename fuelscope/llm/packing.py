@@ -232,9 +232,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                          "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize, cut and place every document; one row per piece."""
-    return pack_pieces(saved(token_pieces(docs, tokenizer_file, capacity, with_ids), "token-pieces"), capacity)
+    return pack_pieces(saved(token_pieces(docs, tokenizer_file, capacity), "token-pieces"), capacity)
+
+
+def build_sequences(docs: DataFrame, placed: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+    """``sequence_id, ids``: the token ids of every sequence that ``placed`` describes.
+
+    ``placed`` comes from ``pack_documents`` over the same documents, whose ids
+    must be distinct.
+    """
+    pieces = token_pieces(docs, tokenizer_file, capacity, with_ids=True).select("doc_id", "piece", "ids")
+    return (pieces.join(placed.select("doc_id", "piece", "sequence_id", "offset"), ["doc_id", "piece"])
+            .groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
+            .select("sequence_id", F.flatten(F.transform("parts", lambda p: p["ids"])).alias("ids")))
 
 
 def packed_documents_from_tables(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
