@@ -8,14 +8,15 @@ only classes are compared:
    fewer than ``MIN_MATCHES`` coordinates with any others;
 2. of what is left, only the rarest values are joined on: two signatures with
    ``MIN_MATCHES`` equal coordinates always share one of them;
-3. each member of a posting list is paired with two members that the list elects,
-   never with all; pairs with enough equal coordinates are compared on their full
+3. each member of a posting list is paired with two members that the list elects
+   (its most central and a random one), never with all; pairs with enough equal coordinates are compared on their full
    shingle sets, best partners first;
 4. linked classes form components, and what a posting list still holds of different
-   components is paired across them, so that no link is missed.
+   components is paired across them, unless the shingles that each shares with any
+   other are too few, so that no link is missed.
 
 Two texts at the similarity threshold of 0.75 agree in fewer than ``MIN_MATCHES``
-of the 32 coordinates with a probability of about 1 in 50,000.
+of the 48 coordinates with a probability of about 1 in 10,000.
 
 Defined results: texts without words link to nothing; rows with a null id are
 documents too; repeated ids with different texts are separate documents; other
@@ -36,8 +37,8 @@ from fuelscope.llm.common import documents_table, saved, text_slices
 from fuelscope.llm.shingles import shingle_sets
 from fuelscope.session import ship_package
 
-COORDINATES = 32
-MIN_MATCHES = 13
+COORDINATES = 48
+MIN_MATCHES = 24
 MIN_SIMILARITY_PERCENT = 75
 
 _RANDOM = np.random.default_rng(7)
@@ -72,16 +73,22 @@ def document_signatures(docs: DataFrame) -> DataFrame:
 
 
 def _rare_coordinates(classes: DataFrame) -> DataFrame:
-    """``class, signature, keys``: the coordinate-value pairs to join each class on."""
+    """``class, signature, n_shingles, keys, weight`` of classes that share enough coordinates.
+
+    ``keys`` are the coordinate-value pairs to join on. ``weight`` sums how many
+    classes have each value: in a group of edited copies it is greatest for the
+    text they were made from.
+    """
     posted = classes.select("class", F.posexplode("signature").alias("coordinate", "value"))
-    key = F.struct("coordinate", "value")
+    key = F.xxhash64("coordinate", "value")
     shared = posted.groupBy(key.alias("key")).agg(F.count("*").alias("n")).where("n > 1")
     found = (posted.select("class", key.alias("key")).join(shared, "key")
              .groupBy("class").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
              .where(F.size("keys") >= MIN_MATCHES))
     rarest = F.slice("keys", F.lit(1), F.size("keys") - MIN_MATCHES + 1)
-    return (found.select("class", F.transform(rarest, lambda k: k["key"]).alias("keys"))
-            .join(classes.select("class", "signature"), "class"))
+    weight = F.aggregate("keys", F.lit(0).cast("long"), lambda s, k: s + k["n"])
+    return (found.select("class", F.transform(rarest, lambda k: k["key"]).alias("keys"), weight.alias("weight"))
+            .join(classes, "class"))
 
 
 def _matches(left: Column, right: Column) -> Column:
@@ -103,16 +110,16 @@ def _ordered(one: str, other: str) -> list[Column]:
 
 def _elected_pairs(rare: DataFrame) -> DataFrame:
     """Each member of a posting list with the two members that the list elects."""
-    posted = rare.select("class", F.explode("keys").alias("key"))
+    posted = rare.select("class", "weight", F.explode("keys").alias("key"))
     elected = posted.groupBy("key").agg(
-        F.min("class").alias("first"), F.min(F.struct(F.xxhash64("key", "class"), "class")).alias("drawn"))
-    hubs = elected.select("key", F.explode(F.array_distinct(F.array("first", "drawn.class"))).alias("hub"))
+        F.max(F.struct("weight", "class")).alias("central"),
+        F.min(F.struct(F.xxhash64("key", "class"), "class")).alias("drawn"))
+    hubs = elected.select("key", F.explode(F.array_distinct(F.array("central.class", "drawn.class"))).alias("hub"))
     return posted.join(hubs, "key").where("class <> hub").select(*_ordered("class", "hub"))
 
 
-def _shingle_table(docs: DataFrame, signatures: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``class, shingles`` (sorted 64-bit hashes) of every class in ``pairs``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+def _shingle_table(docs: DataFrame, signatures: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``class, shingles`` (sorted 64-bit hashes) of every class in ``wanted``."""
     # One document stands for each class; repeated ids may bring others along,
     # whose class is then not wanted or already there.
     chosen = signatures.join(wanted, "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
@@ -177,10 +184,11 @@ def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
 
 def linked_classes(docs: DataFrame, signatures: DataFrame) -> DataFrame:
     """``class, component`` of every class that is similar to another one."""
-    classes = (signatures.where("n_shingles > 0").groupBy("class").agg(F.first("signature").alias("signature")))
+    classes = (signatures.where("n_shingles > 0").groupBy("class").agg(
+        F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")))
     rare = saved(_rare_coordinates(classes), "rare-coordinates")
     pairs = saved(_with_matches(_elected_pairs(rare), rare), "candidate-pairs")
-    sets = _shingle_table(docs, signatures, pairs)
+    sets = _shingle_table(docs, signatures, rare)
     # Each class with its best partner first: most others then need no comparison.
     best = (pairs.select(F.explode(F.array("a", "b")).alias("class"), "a", "b", "matches").groupBy("class")
             .agg(F.max(F.struct("matches", "a", "b")).alias("best")).select("best.a", "best.b").distinct())
@@ -189,25 +197,50 @@ def linked_classes(docs: DataFrame, signatures: DataFrame) -> DataFrame:
     rest = _across(pairs, components).join(best, ["a", "b"], "left_anti")
     links = links.unionByName(saved(_confirmed(rest, sets), "similar"))
     components = connected(links)
-    return _closed(docs, signatures, rare, pairs, links, components)
-
-
-def _closed(docs: DataFrame, signatures: DataFrame, rare: DataFrame, compared: DataFrame, links: DataFrame,
-            components: DataFrame) -> DataFrame:
-    """Compare what posting lists still hold of different components."""
-    posted = (rare.select("class", F.explode("keys").alias("key")).join(components, "class", "left")
-              .select("key", "class", F.coalesce("component", "class").alias("component")))
-    mixed_lists = posted.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                            F.count("*").alias("n")).where("least <> most AND n > 2")
-    open_lists = saved(posted.join(mixed_lists.select("key"), "key", "left_semi"), "open-lists")
-    other = open_lists.select("key", F.col("class").alias("other"), F.col("component").alias("other_component"))
-    pairs = (open_lists.join(other, "key").where("class < other AND component <> other_component")
-             .select(F.col("class").alias("a"), F.col("other").alias("b")))
+    return _closed(sets, rare, pairs, links, components)
+
+
+def _shared_shingles(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """``class, alone``: how many of a class's shingles no other of ``classes`` has."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                shingles = np.frombuffer(packed.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), key)), pa.array(shingles)],
+                                                 ["id", "shingle"])
+
+    keyed = classes.select("class", F.xxhash64("class").alias("id"))
+    single = (sets.join(keyed, "class").select("id", "shingles").mapInArrow(run, "id long, shingle long")
+              .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+              .groupBy("id").agg(F.count("*").alias("alone")))
+    return keyed.join(single, "id").select("class", "alone")
+
+
+def _closed(sets: DataFrame, rare: DataFrame, compared: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
+    """Compare what posting lists still hold of different components.
+
+    Two sets have at most the shingles in common that others have too, which
+    rules most of these pairs out before they are formed.
+    """
+    posted = (rare.select("class", "n_shingles", F.explode("keys").alias("key")).join(components, "class", "left")
+              .select("key", "class", "n_shingles", F.coalesce("component", "class").alias("component")))
+    mixed_lists = (posted.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                   .where("least <> most").select("key"))
+    open_lists = saved(posted.join(mixed_lists, "key", "left_semi"), "open-lists")
+    alone = _shared_shingles(sets, open_lists.select("class").distinct())
+    one = saved(open_lists.join(alone, "class", "left").select(
+        "key", "class", "component", F.col("n_shingles").alias("size"),
+        (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common"))
+        .where(f"100 * common >= {MIN_SIMILARITY_PERCENT} * size"), "open-lists")
+    other = one.select("key", *[F.col(c).alias(f"other_{c}") for c in ("class", "component", "size", "common")])
+    most = "least(common, other_common)"
+    possible = f"100 * {most} >= {MIN_SIMILARITY_PERCENT} * (size + other_size - {most})"
+    pairs = (one.join(other, "key").where(f"class < other_class AND component <> other_component AND {possible}")
+             .select(F.col("class").alias("a"), F.col("other_class").alias("b")))
     left = saved(_with_matches(pairs, rare).join(compared, ["a", "b"], "left_anti"), "pairs-across")
     if left.isEmpty():
         return components
-    found = _confirmed(left, _shingle_table(docs, signatures, left))
-    return connected(links.unionByName(saved(found, "similar")))
+    return connected(links.unionByName(saved(_confirmed(left, sets), "similar")))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
