@@ -199,8 +199,10 @@ def without_repeated_windows(docs: DataFrame) -> DataFrame:
               .withColumn("earliest", F.min("id").over(same))
               .withColumn("open", F.min("segment").over(anchor) != F.max("segment").over(anchor)))
     repeated = F.expr("id > earliest OR (place & 16777216) <> 0")
-    marks = saved(judged.select("anchor", "id", "place", repeated.alias("repeated"), F.expr("place & 65535").alias("tag"),
-                                "open").where("repeated OR open").drop("open"), "repeated-segments")
+    marks = saved(judged.select(
+        F.when(~repeated, F.col("anchor")).alias("anchor"),  # only compared segments need it
+        "id", "place", repeated.alias("repeated"), F.expr("place & 65535").alias("tag"), "open")
+        .where("repeated OR open").drop("open"), "repeated-segments")
     settled = marks.where("repeated").selectExpr(
         "id", "tag", "shiftright(place, 25) AS start",
         f"shiftright(place, 25) + (shiftright(place, 16) & 255) + {WINDOW - 1} AS end")
