@@ -7,8 +7,8 @@ has more rows than a sequence has tokens, whatever the corpus):
 
 1. large lengths are divided into groups of equal cardinality and rounded up to
    the greatest of their group;
-2. combinations of few rounded sizes are chosen, each the fullest that holds the
-   greatest size left, and repeated as often as the numbers allow;
+2. combinations of few rounded sizes are chosen for the greatest size left, and
+   repeated as often as the numbers allow;
 3. the actual lengths take the places of the rounded ones;
 4. small pieces go where they fit best, or into new sequences.
 
@@ -24,7 +24,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +39,24 @@ from fuelscope.session import ship_package
 
 CAPACITY = 1024
 END_ID = 2
-GROUPS = 512
+GROUPS = 1024
 ROWS_PER_BUCKET = 500_000
 
 # A run is a number of sequences filled alike: [count, lengths in order].
 Run = list
 
 
+def _greatest_first(sizes: dict[int, int], room: int) -> list[int]:
+    """Sizes for ``room``, each the greatest that still fits."""
+    chosen, left = [], dict(sizes)
+    for size in sorted(sizes, reverse=True):
+        while size <= room and left[size]:
+            chosen.append(size)
+            left[size] -= 1
+            room -= size
+    return chosen
+
+
 def _fullest(sizes: dict[int, int], room: int) -> list[int]:
     """Sizes (at most as many of each as given) with the greatest sum up to ``room``."""
     reach, steps = 1, []
@@ -78,7 +89,16 @@ def _rounded_groups(large: list[tuple[int, int]], groups: int) -> dict[int, list
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY, groups: int = GROUPS) -> list[Run]:
-    """Runs of sequences that hold ``counts[length]`` pieces of every length."""
+    """Runs of sequences that hold ``counts[length]`` pieces of every length.
+
+    Of the two ways to choose combinations, the one that needs fewer sequences.
+    """
+    plans = [_planned(counts, capacity, groups, choose) for choose in (_greatest_first, _fullest)]
+    return min(plans, key=lambda runs: sum(count for count, _ in runs))
+
+
+def _planned(counts: dict[int, int], capacity: int, groups: int,
+             choose: Callable[[dict[int, int], int], list[int]]) -> list[Run]:
     small_up_to = capacity // 8
     runs: list[Run] = [[counts[capacity], [capacity]]] if counts.get(capacity) else []
     actual = _rounded_groups([(s, n) for s, n in counts.items() if small_up_to < s < capacity], groups)
@@ -86,7 +106,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY, groups: int
     while left:
         greatest = max(left)
         others = {**left, greatest: left[greatest] - 1}
-        combination = [greatest, *_fullest(others, capacity - greatest)]
+        combination = [greatest, *choose(others, capacity - greatest)]
         times = min(left[s] // combination.count(s) for s in set(combination))
         for size in combination:
             left[size] -= times
