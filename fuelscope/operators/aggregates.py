@@ -1,8 +1,9 @@
 """Price aggregates shared by the questions.
 
 Prices are ``decimal(12,4)``, so sums are exact and do not depend on row
-order or partitioning; a mean is the exact decimal sum turned into a double
-and divided by the count. Exact medians and quantiles are read off price
+order or partitioning; a mean is the sum in whole units of the last decimal
+divided by the count in the same units. Both are exact, so the division rounds
+once and equal means are equal doubles: rankings see their ties. Exact medians and quantiles are read off price
 value counts (:func:`price_distribution`): counting per (group, price)
 first spreads even a group holding a third of all rows over many tasks,
 and the per-group step then sees one row per distinct price.
@@ -20,16 +21,17 @@ def n_rows() -> Column:
     return F.count(F.lit(1))
 
 
-def mean_price(col: str = "price") -> Column:
+def mean_price(col: Column | str = "price") -> Column:
     """Unrounded mean as ``sum / n`` (NULL for an empty group)."""
-    return F.sum(col).cast("double") / F.count(col)
+    return mean_from(F.sum(col), F.count(col))
 
 
 def mean_from(sum_col: Column | str, n_col: Column | str) -> Column:
-    """Mean from a decimal sum and a count computed earlier."""
+    """Mean from a decimal sum (four decimals) and a count computed earlier."""
     sum_col = F.col(sum_col) if isinstance(sum_col, str) else sum_col
     n_col = F.col(n_col) if isinstance(n_col, str) else n_col
-    return sum_col.cast("double") / n_col
+    units = (sum_col * F.lit(10000)).cast("decimal(38,0)")
+    return units.cast("double") / (n_col * F.lit(10000))
 
 
 def rounded_mean_from(sum_col: Column | str, n_col: Column | str, places: int = 2) -> Column:
@@ -61,23 +63,22 @@ def median_price(col: str = "price") -> Column:
 def stddev_from_sums(n: Column, s1: Column, s2: Column, sample: bool = False) -> Column:
     """Standard deviation from a count and exact decimal sums of ``x`` and ``x^2``.
 
-    With the sums in integer units of the price's last digit (10^-4),
-    ``n * sum(x^2) - sum(x)^2`` is an exact integer -- exactly 0 when all
-    values are equal -- so the only roundings are the final division and
-    square root, and the result does not depend on how rows were
-    partitioned (a floating-point running variance does, in its last bits).
-    Should the exact integer overflow 38 digits, the same formula is
-    evaluated in double precision. NULL for no rows, and for the sample
-    deviation of one row.
+    With the sums in whole units of the price's last digit (10^-4) and ``q``
+    the mean rounded down to a unit, ``sum((x - q)^2)`` is an exact integer
+    made from the sums, and what the rounding left out is under one unit. So
+    nothing large is subtracted in floating point, whatever the group's size,
+    equal values give exactly 0, and the result does not depend on how rows
+    were partitioned. NULL for no rows, and for the sample deviation of one row.
     """
-    units1 = F.try_multiply(s1, F.lit(10 ** 4)).cast("decimal(38,0)")
-    units2 = F.try_multiply(s2, F.lit(10 ** 8)).cast("decimal(38,0)")
-    n_dec = n.cast("decimal(38,0)")
-    exact = F.try_subtract(F.try_multiply(n_dec, units2), F.try_multiply(units1, units1))
-    approx = (n.cast("double") * s2.cast("double") - s1.cast("double") * s1.cast("double")) * 1e8
-    numerator = F.coalesce(exact.cast("double"), approx)
-    denominator = n.cast("double") * ((n - 1) if sample else n).cast("double") * 1e8
-    variance = F.greatest(numerator / denominator, F.lit(0.0))
+    units1 = (s1 * F.lit(10 ** 4)).cast("decimal(38,0)")
+    units2 = (s2 * F.lit(10 ** 8)).cast("decimal(38,0)")
+    n_dec = F.greatest(n, F.lit(1)).cast("decimal(18,0)")
+    rest = F.pmod(units1, n_dec)
+    q = ((units1 - rest) / n_dec).cast("decimal(18,0)")
+    around = units2 - (q * (units1 + rest)).cast("decimal(38,0)")
+    share = rest.cast("double") / n_dec.cast("double")
+    squares = around.cast("double") - n.cast("double") * share * share
+    variance = F.greatest(squares / ((n - 1) if sample else n) / 1e8, F.lit(0.0))
     undefined = (n == 0) | ((n == 1) if sample else F.lit(False))
     return F.when(~undefined, F.sqrt(variance))
 

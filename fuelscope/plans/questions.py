@@ -237,7 +237,7 @@ def _with_clean(select: str) -> str:
     return f"WITH {CLEAN_ROWS_CTE} {select}"
 
 
-MEAN_SQL = "CAST(sum(price) AS DOUBLE) / count(*)"
+MEAN_SQL = "CAST(CAST(sum(price) * 10000 AS HUGEINT) AS DOUBLE) / (10000 * count(*))"
 CENTS_MEAN_SQL = ("(sign(sum(price)) * ((2 * CAST(abs(sum(price)) * 10000 AS HUGEINT) + 100 * count(*))"
                   " // (200 * count(*))) / 100.0)")
 

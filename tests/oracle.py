@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["survey_records", "survey_lines", "load_manifest", "landing_files", "portal_pages"]
+TABLES = ["survey_records", "survey_lines", "load_manifest", "landing_files", "portal_pages", "documents"]
 
 
 def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:

@@ -74,7 +74,7 @@ def test_header_only_reload_empties_file(spark):
     assert read_survey_table(spark, table).filter(F.col("file_name") == "a.csv").count() == 2
 
 
-def test_versioned_reads_with_and_without_partition_pruning(spark):
+def test_versioned_reads_prune_superseded_partitions(spark):
     from pyspark.sql import types as T
     from fuelscope.sources.versioned_table import read_current, write_versions
     table = fresh_work_dir(spark, "test-versions")
@@ -87,6 +87,6 @@ def test_versioned_reads_with_and_without_partition_pruning(spark):
         write_versions(data, log, table, key="k", version="ver")
     write_versions(spark.createDataFrame([("x2", "a", 2)], schema),          # a rerun of version 2
                    spark.createDataFrame([("a", 2, 2)], "k string, ver bigint, t bigint"), table, "k", "ver")
-    pruned = read_current(spark, table, schema, "k", "ver", ["t"])
-    plain = read_current(spark, table, schema, "k", "ver", ["t"], prune_limit=0)
-    assert sorted_rows(pruned) == sorted_rows(plain) == [("x2", "a", 2)]
+    current = read_current(spark, table, schema, "k", "ver", ["t"])
+    assert sorted_rows(current) == [("x2", "a", 2)]
+    assert "dynamicpruning" in current._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,8 @@ import zipfile
 from fuelscope.plans.landing import landed_rows, landing_ingest_job
 from fuelscope.schema import SURVEY_HEADER
 from fuelscope.session import fresh_work_dir
-from fuelscope.sources.landing import archive_members, finished_downloads, newest_download, zip_lines
+from fuelscope.sources.landing import (archive_members, file_lines, finished_downloads, newest_download,
+                                       rejected_files, zip_lines)
 
 # Survey lines made up for the test (invented stations, tax ids and addresses).
 ROW = "SE;SP;SANTOS;POSTO A;00.000.001/0001-01;RUA X;10;;CENTRO;11000-000;DIESEL;01/02/2021;5,49;;R$ / litro;ALFA"
@@ -75,3 +76,18 @@ def test_relanded_file_replaces_rows(spark):
         "path", "modification_time + INTERVAL 30 DAYS AS modification_time", "length", "content")
     landed = landing_ingest_job(spark, header_only, table)
     assert sorted({r.source_path for r in landed.collect()}) == ["/d/b.zip"]
+
+
+def test_damaged_member_is_reported_and_the_others_are_read(spark):
+    text = (SURVEY_HEADER + "\n" + ROW).encode()
+    for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w", method) as archive:
+            for name in ("a.csv", "b.csv", "c.csv"):
+                archive.writestr(name, text)
+            at = archive.getinfo("b.csv").header_offset + 30 + len("b.csv")
+        data = bytearray(buffer.getvalue())
+        data[at + 5:at + 25] = b"\xff" * 20  # deliberately damaged for the test
+        files = _files(spark, [("/d/x.zip", bytes(data))])
+        assert sorted({r.member for r in landed_rows(files).collect()}) == ["a.csv", "c.csv"]
+        assert [(r.source_path, r.member) for r in rejected_files(file_lines(files)).collect()] == [("/d/x.zip", "b.csv")]
