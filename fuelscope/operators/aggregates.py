@@ -21,6 +21,18 @@ def n_rows() -> Column:
     return F.count(F.lit(1))
 
 
+def with_totals(groups: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """``groups`` with ``totals`` (aggregates over equal ``keys``, NULL equal to NULL) as further columns.
+
+    The totals are one row per key and are joined back, so a key with many groups
+    stays spread over its tasks, which a window would bring into one.
+    """
+    per_key = groups.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(
+        *[total.alias(name) for name, total in totals.items()])
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return groups.join(per_key, same).drop(*[f"_of_{k}" for k in keys])
+
+
 def mean_price(col: Column | str = "price") -> Column:
     """Unrounded mean as ``sum / n`` (NULL for an empty group)."""
     return mean_from(F.sum(col), F.count(col))

@@ -8,11 +8,11 @@ shuffle, plus windows over the (much smaller) aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelscope.functions.price import parse_price
-from fuelscope.operators.aggregates import mean_from, n_rows
+from fuelscope.operators.aggregates import mean_from, n_rows, with_totals
 from fuelscope.plans.survey import CLEAN_ROWS_CTE, load_clean, price_parse_sql
 
 # The brand label the survey uses for unbranded ("white flag") retailers.
@@ -43,11 +43,9 @@ def brand_premium_by_state(clean: DataFrame) -> DataFrame:
     branded = clean.filter(F.col("brand").isNotNull())
     sums = branded.groupBy("state", "product", "brand").agg(
         n_rows().alias("n"), F.sum("price").alias("_sum"))
-    place = Window.partitionBy("state", "product")
     is_white = F.col("brand") == UNBRANDED_BRAND
-    with_white = (sums
-                  .withColumn("_w_sum", F.sum(F.when(is_white, F.col("_sum"))).over(place))
-                  .withColumn("_w_n", F.sum(F.when(is_white, F.col("n"))).over(place)))
+    with_white = with_totals(sums, ["state", "product"], _w_sum=F.sum(F.when(is_white, F.col("_sum"))),
+                             _w_n=F.sum(F.when(is_white, F.col("n"))))
     brand_mean = mean_from("_sum", "n")
     white_mean = mean_from("_w_sum", "_w_n")
     return (with_white.filter(~is_white)
