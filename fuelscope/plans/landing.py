@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from fuelscope.schema import SURVEY_FIELDS
 from fuelscope.session import fresh_work_dir
-from fuelscope.sources.landing import (archive_members, file_lines, finished_downloads,
+from fuelscope.sources.landing import (archive_members, download_check, file_lines, finished_downloads,
                                        newest_download, parse_landed_lines, zip_lines)
 from fuelscope.sources.tables import read_table
 from fuelscope.sources.versioned_table import read_current, write_versions
@@ -67,6 +67,11 @@ def newest_download_from_tables(spark: SparkSession, base_dir: str) -> DataFrame
     return newest_download(_landing(spark, base_dir))
 
 
+def download_check_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every finished download can be ingested, and how many data lines it has."""
+    return download_check(_landing(spark, base_dir))
+
+
 def zip_scan_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text lines of the CSV members of every ZIP file in the landing table."""
     return zip_lines(_landing(spark, base_dir))

@@ -97,8 +97,9 @@ def publish_batch(records: DataFrame, manifest: DataFrame, root: str, lateness_d
         _ensure(spark, dirs[key], schema)
     manifest = manifest.persist()
     try:
-        load_ids = [r.load_id for r in manifest.select("load_id").distinct().collect()]
-        rows = batch_rows(records.filter(F.col("load_id").isin(load_ids)), manifest)
+        # The range of load ids lets the scan skip row groups of other loads.
+        least, most = manifest.agg(F.min("load_id"), F.max("load_id")).first()
+        rows = batch_rows(records.filter(F.col("load_id").between(least, most)), manifest)
         dated = (rows.select("file_name", "load_id", "state", "product",
                              parse_price("price_raw").alias("price"),
                              F.trunc(collection_date("collected_on"), "month").alias("month"))
