@@ -2,9 +2,9 @@
 
 Each task runs DuckDB beside its rows. A recursive query holds one row per
 token position of every new word, joins neighbouring positions with the merge
-table and contracts, in each word, the leftmost pair of least rank together
-with its later repeats that do not overlap, until no pair can merge. Decoding
-joins ids with the vocabulary and concatenates the bytes in order.
+table and contracts, in each word, the leftmost pair of least rank, until no
+pair can merge. Decoding joins ids with the vocabulary and concatenates the
+bytes in order.
 
 Defined results: null and empty texts have no tokens and decode to no bytes;
 repeated rows are encoded each; other columns are ignored.
@@ -26,11 +26,35 @@ from fuelscope.llm.chunks import PRETOKEN_PATTERN, PieceEncoder, blank_pieces, d
 from fuelscope.llm.common import documents_table, text_slices
 from fuelscope.session import ship_package
 
-# Steps of one recursive query; longer words go on in another, so the rows of
-# earlier steps are dropped in between.
+# Each row is a token and knows its right neighbour. A step contracts one pair in
+# every word that still has one.
+MERGE_WORDS_SQL = """
+WITH RECURSIVE state(step, word, pos, id, next_pos, next_id) AS (
+  SELECT 0::utinyint, word, pos, id, next_pos, next_id FROM tokens
+  UNION ALL
+  (WITH best AS (
+     SELECT word, min((merged::bigint << 32) | pos) AS least, arg_min(next_pos, (merged::bigint << 32) | pos) AS gone
+     FROM state JOIN merges ON first = id AND second = next_id GROUP BY word),
+   contracted AS (
+     SELECT b.word, (least & 4294967295)::int AS spot, (least >> 32)::int AS merged, gone,
+            s.next_pos AS after_pos, s.next_id AS after_id
+     FROM best b JOIN state s ON s.word = b.word AND s.pos = gone)
+   SELECT s.step + 1, s.word, s.pos, if(s.pos = spot, merged, s.id), if(s.pos = spot, after_pos, s.next_pos),
+          CASE WHEN s.pos = spot THEN after_id WHEN s.next_pos = spot THEN merged ELSE s.next_id END
+   FROM state s JOIN contracted c ON s.word = c.word WHERE s.pos <> gone))
+SELECT word, string_agg(id, ' ' ORDER BY pos) AS ids
+FROM state SEMI JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
+GROUP BY word
+"""
+
+# Words of more bytes than this would take too many of those steps. For them a step
+# contracts the leftmost pair of least rank together with its later repeats.
+LONG_WORD = 100
+# Steps of one query over long words; they go on in another, so the rows of earlier
+# steps are dropped in between.
 STEPS = 24
 
-MERGE_WORDS_SQL = f"""
+MERGE_LONG_WORDS_SQL = f"""
 WITH RECURSIVE state(step, word, pos, id) AS (
   SELECT 0::utinyint, word, pos, id FROM tokens
   UNION ALL
@@ -59,10 +83,7 @@ GROUP BY word, step
 """
 
 DECODE_SQL = """
-SELECT part, string_agg(piece, '' ORDER BY pos) AS hex
-FROM (SELECT part, unnest(ids)::int AS id, generate_subscripts(ids, 1) AS pos
-      FROM (SELECT part, string_split(ids, ' ') AS ids FROM encoded WHERE ids <> ''))
-JOIN vocabulary USING (id) GROUP BY part
+SELECT part, unhex(string_agg(piece, '' ORDER BY pos)) FROM encoded JOIN vocabulary USING (id) GROUP BY part
 """
 
 
@@ -72,6 +93,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _places(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, ... within each of several runs laid end to end."""
+    return (np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
+
+
 class SqlBpe:
     """Encoder and decoder of one worker, holding its tables in DuckDB."""
 
@@ -97,15 +123,19 @@ class SqlBpe:
 
     def merge_words(self, words: list[bytes]) -> list[str]:
         """Token ids of each word (decimal, joined by blanks), by merging from single bytes."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-        pos = (np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
-        ids = self.single[np.frombuffer(b"".join(words), np.uint8)]
         done = [""] * len(words)
+        short = [i for i, w in enumerate(words) if len(w) <= LONG_WORD]
+        word, pos, ids = self._single_bytes(words, short)
+        ends = np.append(word[1:] != word[:-1], True)[:len(word)]
+        self._load("tokens", {"word": pa.array(word), "pos": pa.array(pos), "id": pa.array(ids),
+                              "next_pos": pa.array(pos + 1, mask=ends), "next_id": pa.array(np.roll(ids, -1), mask=ends)})
+        for w, found in self.db.execute(MERGE_WORDS_SQL).fetchall():
+            done[w] = found
+        word, pos, ids = self._single_bytes(words, [i for i, w in enumerate(words) if len(w) > LONG_WORD])
         while len(word):
             self._load("tokens", {"word": pa.array(word), "pos": pa.array(pos), "id": pa.array(ids)})
             unfinished = []
-            for w, step, found in self.db.execute(MERGE_WORDS_SQL).fetchall():
+            for w, step, found in self.db.execute(MERGE_LONG_WORDS_SQL).fetchall():
                 if step == STEPS:
                     unfinished.append((w, found))
                 else:
@@ -115,6 +145,12 @@ class SqlBpe:
             ids = np.array([i for _, found in unfinished for i in found], np.int32)
         return done
 
+    def _single_bytes(self, words: list[bytes], chosen: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Word, position and token id of every byte of the chosen words."""
+        lengths = np.array([len(words[i]) for i in chosen], np.int64)
+        word = np.repeat(np.array(chosen, np.int32), lengths)
+        return word, _places(lengths), self.single[np.frombuffer(b"".join(words[i] for i in chosen), np.uint8)]
+
     def _encode_words(self, words: list[bytes]) -> list[str]:
         ids = {w: str(self.ranks[w]) for w in words if w in self.ranks}
         other = [w for w in words if w not in ids]
@@ -127,10 +163,12 @@ class SqlBpe:
         return list(map(" ".join, self.words.encode(words)))
 
     def _decode_parts(self, parts: list[str]) -> list[bytes]:
-        self._load("encoded", {"part": pa.array(range(len(parts)), pa.int32()), "ids": pa.array(parts, pa.string())})
+        lengths = np.array([p.count(" ") + bool(p) for p in parts], np.int64)
+        self._load("encoded", {"part": pa.array(np.repeat(np.arange(len(parts)), lengths)), "pos": pa.array(_places(lengths)),
+                               "id": pa.array(np.array(" ".join(parts).split(), np.int32))})
         out = [b""] * len(parts)
         for part, found in self.db.execute(DECODE_SQL).fetchall():
-            out[part] = bytes.fromhex(found)
+            out[part] = found
         return out
 
     def encode(self, texts: list[str]) -> list[list[str]]:

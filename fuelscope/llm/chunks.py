@@ -31,20 +31,24 @@ def blank_pieces(text: str) -> list[str]:
 class PieceEncoder:
     """Replaces pieces by values through a bounded table of those already met.
 
-    ``encode_many`` turns a list of pieces into the list of their values. The
-    table is emptied when it holds ``limit`` pieces: results never depend on it.
+    ``encode_many`` turns a list of pieces into the list of their values. When the
+    table holds ``limit`` pieces, those not met since it last did are forgotten:
+    results never depend on it.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list], limit: int = 300_000) -> None:
+    def __init__(self, encode_many: Callable[[list[str]], list], limit: int = 400_000) -> None:
         self.encode_many, self.limit = encode_many, limit
         self.known: dict[str, object] = {}
+        self.earlier: dict[str, object] = {}
 
     def encode(self, split: list[list[str]]) -> list[list]:
         """The values of every text's pieces, in order."""
-        wanted = set().union(*split)
         if len(self.known) > self.limit:
-            self.known.clear()
-        new = sorted(wanted.difference(self.known))
+            self.known, self.earlier = {}, self.known
+        new = set().union(*split).difference(self.known)
+        again = new.intersection(self.earlier)
+        self.known.update((piece, self.earlier[piece]) for piece in again)
+        new = sorted(new - again)
         self.known.update(zip(new, self.encode_many(new)))
         values = [list(map(self.known.__getitem__, pieces)) for pieces in split]
         for long in [p for p in new if len(p) > 200]:
