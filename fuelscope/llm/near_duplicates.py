@@ -12,8 +12,8 @@ only classes are compared:
    (its most central and a random one), never with all; pairs with enough equal coordinates are compared on their full
    shingle sets, best partners first;
 4. linked classes form components, and what a posting list still holds of different
-   components is paired across them, unless the shingles that each shares with any
-   other are too few, so that no link is missed.
+   components is paired across them, unless what each shares with the list's central
+   member and with any others is too little, so that no link is missed.
 
 Two texts at the similarity threshold of 0.75 agree in fewer than ``MIN_MATCHES``
 of the 48 coordinates with a probability of about 1 in 10,000.
@@ -137,23 +137,28 @@ def _shingle_table(docs: DataFrame, signatures: DataFrame, wanted: DataFrame) ->
     return saved(found.dropDuplicates(["class"]), "shingle-sets")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets are similar enough."""
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b, shared, total``: shingles that the pair has in common, and those of both together."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            shared, total = [], []
             for left, right in zip(batch.column(2), batch.column(3)):
-                one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                both = np.concatenate([one, other])
+                both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right)])
                 both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= MIN_SIMILARITY_PERCENT * (len(both) - shared))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+                shared.append(int((both[1:] == both[:-1]).sum()))
+                total.append(len(both) - shared[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(shared, pa.int64()), pa.array(total, pa.int64())],
+                                             ["a", "b", "shared", "total"])
 
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("right"))
     return (pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right")
-            .mapInArrow(run, "a binary, b binary"))
+            .mapInArrow(run, "a binary, b binary, shared long, total long"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose shingle sets are similar enough."""
+    return _overlaps(pairs, sets).where(f"100 * shared >= {MIN_SIMILARITY_PERCENT} * total").select("a", "b")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -216,26 +221,43 @@ def _shared_shingles(sets: DataFrame, classes: DataFrame) -> DataFrame:
     return keyed.join(single, "id").select("class", "alone")
 
 
+def _of_several_components(posted: DataFrame) -> DataFrame:
+    """``key, central`` of the posting lists that hold more than one component."""
+    return (posted.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                      F.max(F.struct("weight", "class")).alias("central"))
+            .where("least <> most").select("key", F.col("central.class").alias("central")))
+
+
 def _closed(sets: DataFrame, rare: DataFrame, compared: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
     """Compare what posting lists still hold of different components.
 
-    Two sets have at most the shingles in common that others have too, which
-    rules most of these pairs out before they are formed.
+    Each class is first compared with the central member of its lists. Two classes
+    have in common at most what the lesser shares with that member, and of the rest
+    at most what others have too. That rules out nearly all of these pairs before
+    they are formed, without comparing members of a large group with each other.
     """
-    posted = (rare.select("class", "n_shingles", F.explode("keys").alias("key")).join(components, "class", "left")
-              .select("key", "class", "n_shingles", F.coalesce("component", "class").alias("component")))
-    mixed_lists = (posted.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-                   .where("least <> most").select("key"))
-    open_lists = saved(posted.join(mixed_lists, "key", "left_semi"), "open-lists")
+    posted = (rare.select("class", "n_shingles", "weight", F.explode("keys").alias("key"))
+              .join(components, "class", "left").withColumn("component", F.coalesce("component", "class")))
+    open_lists = saved(posted.join(_of_several_components(posted), "key"), "open-lists")
     alone = _shared_shingles(sets, open_lists.select("class").distinct())
-    one = saved(open_lists.join(alone, "class", "left").select(
-        "key", "class", "component", F.col("n_shingles").alias("size"),
+    likely = saved(open_lists.drop("central").join(alone, "class", "left").select(
+        "key", "class", "component", "weight", F.col("n_shingles").alias("size"),
         (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common"))
         .where(f"100 * common >= {MIN_SIMILARITY_PERCENT} * size"), "open-lists")
-    other = one.select("key", *[F.col(c).alias(f"other_{c}") for c in ("class", "component", "size", "common")])
-    most = "least(common, other_common)"
+    likely = saved(likely.join(_of_several_components(likely), "key"), "open-lists")
+    inside = _overlaps(likely.select(F.col("class").alias("a"), F.col("central").alias("b")).distinct(), sets)
+    one = saved(likely.join(inside.select(F.col("a").alias("class"), F.col("b").alias("central"), "shared"),
+                            ["class", "central"])
+                .select("key", "class", "component", "size", F.col("shared").alias("inside"),
+                        F.greatest(F.col("common") - F.col("shared"), F.lit(0)).alias("outside")), "open-lists")
+    one = one.join(rare.select("class", "keys"), "class")
+    other = one.select("key", *[F.col(c).alias(f"other_{c}") for c in one.columns if c != "key"])
+    most = "(least(inside, other_inside) + least(outside, other_outside))"
     possible = f"100 * {most} >= {MIN_SIMILARITY_PERCENT} * (size + other_size - {most})"
-    pairs = (one.join(other, "key").where(f"class < other_class AND component <> other_component AND {possible}")
+    # A pair is formed in the first list that holds both, not again in the others.
+    first = "array_intersect(keys, other_keys)[0] = key"
+    pairs = (one.join(other, "key")
+             .where(f"class < other_class AND component <> other_component AND {possible} AND {first}")
              .select(F.col("class").alias("a"), F.col("other_class").alias("b")))
     left = saved(_with_matches(pairs, rare).join(compared, ["a", "b"], "left_anti"), "pairs-across")
     if left.isEmpty():
