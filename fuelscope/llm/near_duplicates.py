@@ -250,7 +250,7 @@ def _closed(sets: DataFrame, rare: DataFrame, compared: DataFrame, links: DataFr
                             ["class", "central"])
                 .select("key", "class", "component", "size", F.col("shared").alias("inside"),
                         F.greatest(F.col("common") - F.col("shared"), F.lit(0)).alias("outside")), "open-lists")
-    one = one.join(rare.select("class", "keys"), "class")
+    one = one.join(rare.select("class", "keys", "signature"), "class")
     other = one.select("key", *[F.col(c).alias(f"other_{c}") for c in one.columns if c != "key"])
     most = "(least(inside, other_inside) + least(outside, other_outside))"
     possible = f"100 * {most} >= {MIN_SIMILARITY_PERCENT} * (size + other_size - {most})"
@@ -258,8 +258,9 @@ def _closed(sets: DataFrame, rare: DataFrame, compared: DataFrame, links: DataFr
     first = "array_intersect(keys, other_keys)[0] = key"
     pairs = (one.join(other, "key")
              .where(f"class < other_class AND component <> other_component AND {possible} AND {first}")
+             .where(_matches(F.col("signature"), F.col("other_signature")) >= MIN_MATCHES)
              .select(F.col("class").alias("a"), F.col("other_class").alias("b")))
-    left = saved(_with_matches(pairs, rare).join(compared, ["a", "b"], "left_anti"), "pairs-across")
+    left = saved(pairs.join(compared, ["a", "b"], "left_anti"), "pairs-across")
     if left.isEmpty():
         return components
     return connected(links.unionByName(saved(_confirmed(left, sets), "similar")))
