@@ -22,6 +22,15 @@ def test_widespread_lines_stay_once(spark, corpus):
     assert with_widespread_removed(docs.limit(0)).count() == 0
 
 
+def test_long_lines_need_few_sites(spark, corpus):
+    passage, unspaced, short = prose(7, 46), "この文章は多くのサイトに載っている", "Contact us"
+    for sites in (2, 3, 9):
+        docs = corpus([(i, f"own {i}\n{passage}\n{short}\n{unspaced}") for i in range(sites)], {i: f"site{i}" for i in range(sites)})
+        texts = {r.doc_id: r.text for r in with_widespread_removed(docs).collect()}
+        assert texts[0] == f"own 0\n{passage}\n{short}\n{unspaced}"
+        assert texts[1] == (f"own 1\n{short}" if sites > 2 else f"own 1\n{passage}\n{short}\n{unspaced}")
+
+
 def _covered(texts, window=50):
     seen, out = {}, {}
     for key in sorted(texts):
