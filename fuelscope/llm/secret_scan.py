@@ -7,7 +7,10 @@ kind, ``entropy``, comes from candidate strings of 20 or more characters: the
 Shannon entropy of a 20-character window slides over the candidate, its sum
 updated by the counts of the one character that enters and the one that
 leaves, and the highest value is held against the threshold of the candidate's
-character class. Candidates that the allow list knows, or that overlap a span
+character class. Letters alone, and letters of one case with digits, also make
+up slugs and identifiers whose entropy is as high. Such a run of 20 or more
+letters and digits counts only if few of its pairs of neighbours are ones that
+words consist of. Candidates that the allow list knows, or that overlap a span
 of another kind, add nothing.
 
 Positions count code points from 0, ends are exclusive. Null and empty texts
@@ -36,6 +39,20 @@ CLASS_ENTROPY = {
     "hex": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
     "mixed": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.6),
 }
+# The same for runs of letters and digits that could also consist of words.
+RUN = r"[A-Za-z0-9]{20,}+"
+RUN_ENTROPY = {
+    "lower": (r"^(?=(?:[0-9]*+[a-z]){3})(?=.*[0-9])[a-z0-9]+$", 3.3),
+    "upper": (r"^(?=(?:[0-9]*+[A-Z]){3})(?=.*[0-9])[A-Z0-9]+$", 3.3),
+    "letters": (r"^[A-Za-z]+$", 3.2),
+}
+# Pairs that words consist of: a vowel beside a consonant, two vowels, common
+# clusters. They make up nine tenths of a usual identifier and a third of a
+# random string.
+WORD_PAIR = (r"(?i)(?=[aeiou][b-df-hk-np-tvw]|[b-df-hk-np-tvw][aeiou]|[aeiou]{2}|[st]h|ch|ph|s[tkcpq]|ck|ng|n[dtcs]|ll|ss|tt|pp"
+             r"|ff|r[tsdnm]|[pbtcgfd]r|[pbcfg]l|mp|ct|[trl]y|ts|qu)")
+LETTER_PAIR = r"(?=[A-Za-z][A-Za-z0-9]|[0-9][A-Za-z])"
+MAX_WORD_PAIRS = 0.6
 # Strings that look random but are public identifiers or stand-ins.
 ALLOWED = [
     r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$",
@@ -94,14 +111,25 @@ def peak_entropy(found: Column, window: int = WINDOW) -> Column:
     return F.transform(F.array(F.regexp_extract_all(found, F.lit("(?s)."), 0)), peak)[0]
 
 
+def _reaches(found: Column, classes: dict[str, tuple[str, float]]) -> Column:
+    """Whether the peak entropy reaches the threshold of the first class that fits."""
+    needed = F.lit(None).cast("double")
+    for pattern, least in reversed(classes.values()):
+        needed = F.when(found.rlike(pattern), F.lit(least)).otherwise(needed)
+    return F.when(needed.isNull(), F.lit(False)).otherwise(peak_entropy(found) >= needed)
+
+
 def _is_random(found: Column, allowed: list[str]) -> Column:
     suppressed = F.lit(False)
     for pattern in allowed:
         suppressed = suppressed | found.rlike(pattern)
-    needed = F.lit(None).cast("double")
-    for pattern, least in reversed(CLASS_ENTROPY.values()):
-        needed = F.when(found.rlike(pattern), F.lit(least)).otherwise(needed)
-    return F.when(suppressed | needed.isNull(), F.lit(False)).otherwise(peak_entropy(found) >= needed)
+
+    def wordless(run: Column) -> Column:
+        pairs = F.regexp_count(run, F.lit(LETTER_PAIR))
+        return F.regexp_count(run, F.lit(WORD_PAIR)) <= pairs * MAX_WORD_PAIRS
+
+    runs = F.filter(F.regexp_extract_all(found, F.lit(RUN), 0), wordless)
+    return ~suppressed & (_reaches(found, CLASS_ENTROPY) | F.exists(runs, lambda run: _reaches(run, RUN_ENTROPY)))
 
 
 def with_secret_spans(docs: DataFrame, allowed: list[str] = ALLOWED) -> DataFrame:
