@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,73 @@ TEMPLATES = {
         with the software or the use or other dealings in the software"""),
 }
 
+_BSD = """redistribution and use in source and binary forms with or without modification are permitted provided that the
+    following conditions are met <<any 1>> redistributions of source code must retain the above copyright notice <<any 3>>
+    this list of conditions and the following disclaimer <<any 1>> redistributions in binary form must reproduce the above
+    copyright notice this list of conditions and the following disclaimer in the documentation and or other materials
+    provided with the distribution"""
+_ENDORSE = """<<any 25>> used to endorse or promote products derived from this software without
+    <<optional>>specific<</optional>> prior written permission"""
+
+
+def _gnu_notices() -> Iterator[tuple[str, str, str]]:
+    for label, name, version in [
+            ("gpl-2.0", "general", "2"), ("gpl-3.0", "general", "3"), ("agpl-3.0", "affero general", "3"),
+            ("lgpl-2.0", "library general", "2"), ("lgpl-2.0", "lesser general", "2 of the license"),
+            ("lgpl-2.1", "lesser general", "2 1"), ("lgpl-3.0", "lesser general", "3")]:
+        key = f"gnu {name} public license"
+        yield label, key, f"""under the terms of the {key} <<optional>>gpl<</optional>> as published by the free software
+            foundation <<any 3>> version {version}"""
+        yield label, key, f"""under <<optional>>the terms of<</optional>> the {key}
+            <<optional>>gpl<</optional>><<optional>>lgpl<</optional>><<optional>>agpl<</optional>>
+            <<optional>>v<</optional>><<optional>>version<</optional>> {version}"""
+        yield label, key, f"under <<optional>>the terms of<</optional>> the {key} v{version}"
+        yield label, key, f"under the terms of version {version} of the {key}"
+        yield label, key, f"{key} version {version} <<any 3>> copyright <<any 4>> free software foundation"
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str, str]]:
+    alike, trade, fixed = ["sharealike", "share alike"], ["noncommercial", "non commercial"], [
+        "noderivatives", "no derivatives", "noderivs"]
+    for short, parts in [("by", []), ("by sa", [alike]), ("by nd", [fixed]), ("by nc", [trade]),
+                         ("by nc sa", [trade, alike]), ("by nc nd", [trade, fixed])]:
+        for version in ("4 0", "3 0", "2 5", "2 0"):
+            label = f"cc-{short.replace(' ', '-')}-{version.replace(' ', '.')}"
+            yield label, f"cc {short} {version}", f"under <<any 2>> cc {short} {version}"
+            yield label, "creativecommons org licenses", f"creativecommons org licenses {short} {version}"
+            for words in product(["creative commons attribution"], *parts):
+                yield label, "creative commons attribution", f"""{' '.join(words)} <<optional>>international<</optional>>
+                    <<optional>>public<</optional>> <<optional>>license<</optional>> <<optional>>cc {short}<</optional>>
+                    <<optional>>version<</optional>> {version}"""
+
+
+# (label, words as above, template) of the standard notices and texts.
+NOTICES = [
+    *_gnu_notices(),
+    *_creative_commons_notices(),
+    ("cc0-1.0", "cc0 1 0", "cc0 1 0 universal"),
+    ("cc0-1.0", "publicdomain zero 1 0", "creativecommons org publicdomain zero 1 0"),
+    ("apache-2.0", "apache license", "under <<optional>>the terms of<</optional>> the apache license <<any 1>> 2 0"),
+    ("apache-2.0", "apache license", "apache license version 2 0 january 2004"),
+    ("apache-2.0", "apache 2 0", "under the apache 2 0 license"),
+    ("bsd-2-clause", "redistribution and use in source and binary forms", f"{_BSD} this software is provided by"),
+    ("bsd-3-clause", "redistribution and use in source and binary forms", f"{_BSD} {_ENDORSE}"),
+    ("bsd-4-clause", "redistribution and use in source and binary forms", f"""{_BSD} <<any 1>> all advertising materials
+        mentioning features or use of this software must display the following <<any 40>> {_ENDORSE}"""),
+    ("bsd-2-clause", "bsd 2 clause", "under <<any 2>> bsd 2 clause"),
+    ("bsd-3-clause", "bsd 3 clause", "under <<any 2>> bsd 3 clause"),
+    ("bsd-notice", "bsd license", "under <<any 1>> bsd license"),
+    ("bsd-notice", "bsd style license", "governed by a bsd style license"),
+    ("isc", "for any purpose with or without fee is hereby granted", """permission to use copy modify <<any 2>> distribute this
+        software <<any 3>> for any purpose with or without fee is hereby granted provided that the above copyright notice and
+        this permission notice appear in all copies"""),
+    ("isc", "isc license", "under the isc license"),
+    ("mpl-2.0", "mozilla public license", "the terms of the mozilla public license <<any 1>> 2 0"),
+    ("mpl-2.0", "mozilla public license", "under the mozilla public license <<any 1>> 2 0"),
+    ("mpl-2.0", "mozilla public license", "mozilla public license version 2 0 <<any 1>> 1 definitions"),
+    ("mpl-1.1", "mozilla public license", "subject to the mozilla public license version 1 1"),
+]
+
 # Every byte outside a word becomes a blank; A-Z become a-z. Bytes from 128 on
 # belong to characters beyond ASCII.
 _FOLD = bytes(b if b >= 128 or chr(b) in "0123456789abcdefghijklmnopqrstuvwxyz" else b + 32 if 65 <= b <= 90 else 32
@@ -122,12 +190,14 @@ class Automaton:
         return best / self.required[-1]
 
 
-_COMPILED: dict[str, tuple[bytes, Automaton]] = {}
+_COMPILED: dict[bytes, list[tuple[str, Automaton]]] = {}
 
 
-def _compiled() -> dict[str, tuple[bytes, Automaton]]:
+def _compiled() -> dict[bytes, list[tuple[str, Automaton]]]:
+    """The templates by the words that their texts have together."""
     if not _COMPILED:
-        _COMPILED.update({label: (f" {key} ".encode(), Automaton.compile(t)) for label, (key, t) in TEMPLATES.items()})
+        for label, key, template in [*((label, *t) for label, t in TEMPLATES.items()), *NOTICES]:
+            _COMPILED.setdefault(f" {key} ".encode(), []).append((label, Automaton.compile(template)))
     return _COMPILED
 
 
@@ -144,8 +214,8 @@ def scan_text(text: str) -> tuple[int, int, int | None, int | None, str, str, fl
             base.add(label)
             at = joined.find(key, at + 1)
     found, score = set(base), 0.0
-    for label, (key, automaton) in _compiled().items():
-        if key in joined:
+    for key, templates in _compiled().items():
+        for label, automaton in templates if key in joined else ():
             share = automaton.share(words)
             score = max(score, share)
             if share == 1.0:
