@@ -43,8 +43,8 @@ CLASSES = 256
 SYMBOL_SHARE = 2.0 ** -15
 KNOWN_SHARE = 2.0 ** -19
 SYMBOL_BYTES = 64
-# Training runs over pieces of so many tokens side by side.
-PIECE_TOKENS = 64
+# Training runs over pieces of so many tokens, this many side by side.
+PIECE_TOKENS, PIECES = 64, 4096
 END = b""
 
 
@@ -120,6 +120,15 @@ def add_expected(model: Model, counts: Counts, symbols: np.ndarray, lengths: np.
     sizes[last[rest > 0]] = rest[rest > 0]
     begins = np.zeros(len(sizes), bool)
     begins[last - pieces + 1] = True
+    offsets = np.cumsum(sizes) - sizes
+    for at in range(0, len(sizes), PIECES):
+        some = slice(at, at + PIECES)
+        first = offsets[at]
+        _add_pieces(model, counts, symbols[first:first + sizes[some].sum()], sizes[some], begins[some])
+
+
+def _add_pieces(model: Model, counts: Counts, symbols: np.ndarray, sizes: np.ndarray, begins: np.ndarray) -> None:
+    """The same for pieces; ``begins`` marks those that a text begins with."""
     order, active = _side_by_side(sizes)
     offsets, begins = (np.cumsum(sizes) - sizes)[order], begins[order]
     # A first piece starts as texts do, a later one anywhere.
