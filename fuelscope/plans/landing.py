@@ -9,14 +9,16 @@ from pyspark.sql import types as T
 from fuelscope.schema import SURVEY_FIELDS
 from fuelscope.session import fresh_work_dir
 from fuelscope.sources.landing import (archive_members, download_check, file_lines, finished_downloads,
-                                       newest_download, parse_landed_lines, zip_lines)
+                                       is_data_line, is_finished, landed_fields, newest_download,
+                                       parse_landed_lines, read_downloads, zip_lines)
 from fuelscope.sources.tables import read_table
 from fuelscope.sources.versioned_table import read_current, write_versions
 
 LANDED_COLUMNS = ["source_path", "member", "line_no", *SURVEY_FIELDS, "price"]
 
 LANDED_SCHEMA = T.StructType(
-    [T.StructField("member", T.StringType()), T.StructField("line_no", T.LongType())]
+    [T.StructField("member", T.StringType()), T.StructField("line_no", T.LongType()),
+     T.StructField("status", T.StringType())]
     + [T.StructField(f, T.StringType()) for f in SURVEY_FIELDS]
     + [T.StructField("price", T.DecimalType(12, 4)),
        T.StructField("source_path", T.StringType()), T.StructField("version", T.LongType())])
@@ -31,26 +33,39 @@ def ingest_landing(landing: DataFrame, table_dir: str) -> None:
     """Land the finished files' rows in a table partitioned by source file.
 
     The version of a file is its modification time, so a re-landed file of
-    the same name replaces the earlier rows, also when it now has none.
+    the same name replaces the earlier rows, also when it now has none. The same
+    pass stores each file's report row, which says whether it was read or rejected.
     """
-    files = (landing.filter(F.col("path").endswith(".csv") | F.col("path").endswith(".zip"))
+    files = (landing.filter(is_finished(F.col("path")))
              .select(F.col("path").alias("source_path"),
                      F.unix_micros("modification_time").alias("version"), "modification_time"))
-    rows = parse_landed_lines(file_lines(landing)).join(
+    rows = landed_fields(read_downloads(landing).filter((F.col("line_no") == 0) | is_data_line())).join(
         files.select("source_path", "version"), "source_path")
     write_versions(rows.select(*LANDED_SCHEMA.fieldNames()), files, table_dir,
                    key="source_path", version="version")
 
 
+def _landed(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_current(spark, table_dir, LANDED_SCHEMA, key="source_path", version="version",
+                        order=["modification_time"])
+
+
 def read_landed(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current rows of a landed table written by :func:`ingest_landing`."""
-    current = read_current(spark, table_dir, LANDED_SCHEMA, key="source_path", version="version",
-                           order=["modification_time"])
-    return current.select(*LANDED_COLUMNS)
+    return _landed(spark, table_dir).filter("line_no > 0").select(*LANDED_COLUMNS)
+
+
+def read_rejected(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``source_path, member, status`` of the current downloads that gave no rows because something is wrong."""
+    return (_landed(spark, table_dir).filter("line_no = 0 AND status NOT IN ('ok', 'empty')")
+            .select("source_path", "member", "status"))
 
 
 def landing_ingest_job(spark: SparkSession, landing: DataFrame, table_dir: str) -> DataFrame:
-    """Ingest the folder into ``table_dir`` and return the landed rows."""
+    """Ingest the folder into ``table_dir`` and return the landed rows.
+
+    :func:`read_rejected` then lists the files and members that could not be used.
+    """
     ingest_landing(landing, table_dir)
     return read_landed(spark, table_dir)
 
