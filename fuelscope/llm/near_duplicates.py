@@ -26,6 +26,7 @@ columns are ignored; an empty table gives no rows.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -161,21 +162,44 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return _overlaps(pairs, sets).where(f"100 * shared >= {MIN_SIMILARITY_PERCENT} * total").select("a", "b")
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """``class, component`` for every end of ``links`` (``a, b``): the least class reachable."""
-    both = saved(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
-    labels = saved(both.groupBy(F.col("a").alias("class")).agg(
-        F.least(F.min("b"), F.min("a")).alias("component")), "components")
-    while True:
-        near = (both.join(labels, both["b"] == labels["class"]).groupBy("a").agg(F.min("component").alias("near")))
-        moved = labels.join(near, labels["class"] == near["a"]).select(
-            "class", F.col("component").alias("before"), F.least("component", "near").alias("now"))
-        onward = labels.select(F.col("class").alias("now"), F.col("component").alias("onward"))
-        after = saved(moved.join(onward, "now").select("class", "before", F.least("now", "onward").alias("component")),
-                      "components")
-        labels = after.drop("before")
-        if after.where("component <> before").isEmpty():
+def _merged_ends(links: DataFrame, merged: DataFrame) -> DataFrame:
+    """The links with each end replaced by what it was merged into; those within one component are gone."""
+    def of(end: str) -> DataFrame:
+        return merged.select(F.col("class").alias(end), F.col("component").alias(f"in_{end}"))
+
+    return (links.join(of("a"), "a").join(of("b"), "b").where("in_a <> in_b")
+            .select(*_ordered("in_a", "in_b")).distinct())
+
+
+def connected(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """``class, component`` of every end of ``links`` (``a, b``); a component is named by one of its classes.
+
+    ``known`` holds components found before, which the links may join. In each round
+    every component follows the first of its neighbours in a random order, and the
+    links are contracted: only those between components that are still apart remain.
+    """
+    ends = links.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    labels = ends.withColumn("component", F.col("class"))
+    if known is not None:
+        labels = known.select("class", "component").unionByName(labels.join(known, "class", "left_anti"))
+    labels = saved(labels, "components")
+    open_links = saved(_merged_ends(links.select("a", "b"), labels), "links")
+    for number in itertools.count():
+        if open_links.isEmpty():
             return labels
+        both = open_links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link"))
+
+        def place(name: str) -> Column:
+            return F.struct(F.xxhash64(F.lit(number), name).alias("place"), F.col(name).alias("class"))
+
+        near = saved(both.select("link.a", "link.b").groupBy("a").agg(F.min(place("b")).alias("first")).select(
+            F.col("a").alias("class"), F.least("first", place("a"))["class"].alias("next")), "neighbours")
+        after = near.select(F.col("class").alias("next"), F.col("next").alias("component"))
+        merged = saved(near.join(after, "next").select("class", "component"), "merged-components")
+        moved = merged.select(F.col("class").alias("component"), F.col("component").alias("into"))
+        labels = saved(labels.join(moved, "component", "left").select(
+            "class", F.coalesce("into", "component").alias("component")), "components")
+        open_links = saved(_merged_ends(open_links, merged), "links")
 
 
 def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
@@ -200,9 +224,8 @@ def linked_classes(docs: DataFrame, signatures: DataFrame) -> DataFrame:
     links = saved(_confirmed(best, sets), "similar")
     components = connected(links)
     rest = _across(pairs, components).join(best, ["a", "b"], "left_anti")
-    links = links.unionByName(saved(_confirmed(rest, sets), "similar"))
-    components = connected(links)
-    return _closed(sets, rare, pairs, links, components)
+    components = connected(saved(_confirmed(rest, sets), "similar"), components)
+    return _closed(sets, rare, pairs, components)
 
 
 def _shared_shingles(sets: DataFrame, classes: DataFrame) -> DataFrame:
@@ -228,7 +251,7 @@ def _of_several_components(posted: DataFrame) -> DataFrame:
             .where("least <> most").select("key", F.col("central.class").alias("central")))
 
 
-def _closed(sets: DataFrame, rare: DataFrame, compared: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
+def _closed(sets: DataFrame, rare: DataFrame, compared: DataFrame, components: DataFrame) -> DataFrame:
     """Compare what posting lists still hold of different components.
 
     Each class is first compared with the central member of its lists. Two classes
@@ -263,7 +286,7 @@ def _closed(sets: DataFrame, rare: DataFrame, compared: DataFrame, links: DataFr
     left = saved(pairs.join(compared, ["a", "b"], "left_anti"), "pairs-across")
     if left.isEmpty():
         return components
-    return connected(links.unionByName(saved(_confirmed(left, sets), "similar")))
+    return connected(saved(_confirmed(left, sets), "similar"), components)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
