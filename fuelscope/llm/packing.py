@@ -21,19 +21,22 @@ are packed each; other columns are ignored; no documents give no sequences.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from fuelscope.llm.chunks import PieceEncoder, blank_pieces, default_tokenizer_dir
+from fuelscope.llm.chunks import PRETOKEN_PATTERN, default_tokenizer_dir
 from fuelscope.llm.common import documents_table, saved, text_slices
 from fuelscope.session import ship_package
 
@@ -189,8 +192,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
         end = np.array([END_ID], "<u4").tobytes()
         for (keys,), texts in text_slices(batches):
             rows = []
-            for key, parts in zip(keys, encoder.encode([blank_pieces(t) for t in texts])):
-                ids = b"".join(parts) + end
+            for key, text in zip(keys, texts):
+                ids = encoder.encode(text) + end
                 total = len(ids) // 4
                 cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
@@ -205,20 +208,54 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
 
 
 _NAMES = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-_ENCODERS: dict[str, PieceEncoder] = {}
+_ENCODERS: dict[str, TextEncoder] = {}
 
+# The faster library gives up on white space that goes on for longer than some hundred thousand characters.
+_LONG_SPACE = re.compile(r"\s{10000}")
 
-def _encoder(path: str, vocabulary: str) -> PieceEncoder:
-    """This process's encoder of pieces to little-endian ids, kept between tasks."""
-    if path not in _ENCODERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.encode_special_tokens = True
 
-        def encode_many(pieces: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(pieces, add_special_tokens=False)]
+def token_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """A byte-level vocabulary with its tokens as bytes.
+
+    Vocabulary files write each byte as a character: visible ones as themselves, the
+    others, in order, as the characters from 256 on.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    return {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items()}
+
 
-        _ENCODERS[path] = PieceEncoder(encode_many)
+class TextEncoder:
+    """Encodes whole texts to little-endian 32-bit ids with a vocabulary in the ``tokenizers`` format.
+
+    Where ids follow the order of the merges, ``tiktoken`` gives the same ids in less than half the time.
+    """
+
+    def __init__(self, vocabulary: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True
+        file = json.loads(vocabulary)
+        special = {t["content"] for t in file.get("added_tokens", [])}
+        ids = {t: i for t, i in file["model"]["vocab"].items() if t not in special}
+        merges = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in file["model"]["merges"]]
+        self.ranked = None
+        if merges == sorted(merges):
+            self.ranked = tiktoken.Encoding("ranked", pat_str=PRETOKEN_PATTERN, mergeable_ranks=token_bytes(ids), special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        if self.ranked is None or _LONG_SPACE.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.ranked.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
+
+
+def _encoder(path: str, vocabulary: str) -> TextEncoder:
+    """This process's encoder, kept between tasks."""
+    if path not in _ENCODERS:
+        _ENCODERS[path] = TextEncoder(vocabulary)
     return _ENCODERS[path]
 
 
