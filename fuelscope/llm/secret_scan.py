@@ -13,12 +13,18 @@ letters and digits counts only if few of its pairs of neighbours are ones that
 words consist of. Candidates that the allow list knows, or that overlap a span
 of another kind, add nothing.
 
+A long text is scanned in chunks that end where no pattern can go on: after a line
+end, a comma or another sign that none contains, or after a blank between two words.
+The time thus grows with the text, however many secrets it holds.
+
 Positions count code points from 0, ends are exclusive. Null and empty texts
 have no spans; rows that repeat get the same spans each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +39,9 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 
+# Some 2,000 characters up to the next place that no match can reach over.
+CHUNK = (r"""(?s).{2000}.*?(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<=[^\x20:=])\x20(?=[^\x20:=]))|.+""")
+
 WINDOW = 20
 # Character class of a candidate -> (pattern of the class, least entropy in bits).
 CLASS_ENTROPY = {
@@ -61,22 +70,32 @@ ALLOWED = [
 ]
 
 
-def _located(text: Column, matches: Column, pattern: str, kind: int) -> Column:
+SPANS = "array<struct<start:int,kind:int,end:int,found:string>>"
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _located(text: Column, pattern: str, kind: int) -> Column:
     """Array of ``(start, kind, end, found)``: matches placed by the text between them."""
-    between = F.split(text, F.lit(pattern), -1)
-    pairs = F.arrays_zip(F.transform(F.slice(between, 1, F.size(matches)), F.length).alias("gap"),
-                         matches.alias("found"))
-    empty = "cast(array() as array<struct<start:int,kind:int,end:int,found:string>>)"
+    empty = F.array().cast(SPANS)
+
+    def placed(matches: Column) -> Column:
+        between = F.split(text, F.lit(pattern), -1)
+        pairs = F.arrays_zip(F.transform(F.slice(between, 1, F.size(matches)), F.length).alias("gap"), matches.alias("found"))
+
+        def step(state: Column, pair: Column) -> Column:
+            start = state["at"] + pair["gap"]
+            end = start + F.length(pair["found"])
+            span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["found"].alias("found"))
+            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + pair["gap"]
-        end = start + F.length(pair["found"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda state: state["spans"])
+        return F.when(F.size(matches) > 0, found).otherwise(empty)
 
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.expr(empty).alias("spans")), step,
-                         lambda state: state["spans"])
-    return F.when(F.size(matches) > 0, placed).otherwise(F.expr(empty))
+    return _named(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
 def _weight(count: Column) -> Column:
@@ -132,51 +151,70 @@ def _is_random(found: Column, allowed: list[str]) -> Column:
     return ~suppressed & (_reaches(found, CLASS_ENTROPY) | F.exists(runs, lambda run: _reaches(run, RUN_ENTROPY)))
 
 
+def _chunk_spans(text: Column, allowed: list[str]) -> Column:
+    """The spans of one chunk, placed from its start."""
+    assigned = F.filter(_located(text, ASSIGN, 0), lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 6)
+    base = F.array_sort(F.concat(assigned, _located(text, ACCESS, 1), _located(text, HEX, 2)))
+
+    def joined(both: Column) -> Column:
+        extra = F.filter(both["more"], lambda c: ~F.exists(
+            both["base"], lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])) & _is_random(c["found"], allowed))
+        return F.when(F.size(both["more"]) == 0, both["base"]).otherwise(F.array_sort(F.concat(both["base"], extra)))
+
+    return _named(F.struct(base.alias("base"), _located(text, CANDIDATE, 3).alias("more")), joined)
+
+
+def _may_hold_secrets(text: Column) -> Column:
+    return text.rlike(CANDIDATE) | text.rlike(ASSIGN) | text.rlike(ACCESS) | text.rlike(HEX)
+
+
+def _chunks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(CHUNK), 0)
+
+
 def with_secret_spans(docs: DataFrame, allowed: list[str] = ALLOWED) -> DataFrame:
     """``docs`` with ``secret_spans``: array of ``(start, kind, end, found)`` in order.
 
     ``kind`` is a position in ``KINDS``. A column ``secret_spans`` of the input
     is replaced.
     """
-    text = filled_text()
-    columns = [F.col(f"`{c}`") for c in docs.columns if c != "secret_spans"]
-    found = docs.select(*columns, F.array(*[
-        F.regexp_extract_all(text, F.lit(p), 0) for p in (ASSIGN, ACCESS, HEX, CANDIDATE)]).alias("secret_spans"))
-    matches = [F.col("secret_spans")[i] for i in range(4)]
-    assigned = F.filter(_located(text, matches[0], ASSIGN, 0),
-                        lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 6)
-    base = F.concat(assigned, _located(text, matches[1], ACCESS, 1), _located(text, matches[2], HEX, 2))
-    candidates = _located(text, matches[3], CANDIDATE, 3)
-    both = F.struct(F.array_sort(base).alias("base"), candidates.alias("more"))
-
-    def joined(pair: Column) -> Column:
-        extra = F.filter(pair["more"], lambda c: ~F.exists(
-            pair["base"], lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])) & _is_random(c["found"], allowed))
-        return F.when(F.size(pair["more"]) == 0, pair["base"]).otherwise(F.array_sort(F.concat(pair["base"], extra)))
-
-    spans = F.when(F.size(F.flatten("secret_spans")) > 0, F.transform(F.array(both), joined)[0])
-    return found.select(*columns, F.coalesce(
-        spans, F.expr("cast(array() as array<struct<start:int,kind:int,end:int,found:string>>)")).alias("secret_spans"))
-
-
-def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
+    text, empty = filled_text(), F.array().cast(SPANS)
+    scanned = F.transform(_chunks(text), lambda c: F.struct(F.length(c).alias("length"), _chunk_spans(c, allowed).alias("spans")))
+
+    def step(state: Column, chunk: Column) -> Column:
+        at = state["at"]
+        moved = F.transform(chunk["spans"], lambda s: F.struct(
+            (s["start"] + at).alias("start"), s["kind"].alias("kind"), (s["end"] + at).alias("end"), s["found"].alias("found")))
+        return F.struct((at + chunk["length"]).alias("at"), F.concat(state["parts"], F.array(moved)).alias("parts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("parts"))
+    spans = F.flatten(F.aggregate(scanned, start, step, lambda s: s["parts"]))
+    return docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != "secret_spans"],
+                       F.when(_may_hold_secrets(text), spans).otherwise(empty).alias("secret_spans"))
+
+
+def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", allowed: list[str] = ALLOWED) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; ``n_chars`` follows if present.
 
     Overlapping spans share one mask. Texts without secrets, nulls included,
     stay as they are.
     """
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring("text", state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.concat(state["out"], F.when(span["start"] >= state["at"], F.concat(before, F.lit(mask)))
-                                 .otherwise("")).alias("out"))
-
-    masked = F.aggregate("secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                         lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
-    found = F.size("secret_spans") > 0
-    scanned = with_secret_spans(docs).withColumn("text", F.when(found, masked).otherwise(F.col("text")))
+    def masked(chunk: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            before = F.substring(chunk, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                            F.concat(state["out"], F.when(span["start"] >= state["at"], F.concat(before, F.lit(mask)))
+                                     .otherwise("")).alias("out"))
+
+        return F.aggregate(_chunk_spans(chunk, allowed), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                           lambda s: F.concat(s["out"], F.substring(chunk, s["at"] + 1, F.length(chunk))))
+
+    text = F.array_join(F.transform(_chunks(F.col("text")), masked), "")
+    columns = {"text": F.when(_may_hold_secrets(F.col("text")), text).otherwise(F.col("text"))}
+    scanned = docs.select(*[columns.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns],
+                          *([F.col("text").alias("text before masking")] if "n_chars" in docs.columns else []))
     if "n_chars" in docs.columns:
-        length = F.when(found, F.length("text")).otherwise(F.col("n_chars"))
+        length = F.when(F.col("text") != F.col("`text before masking`"), F.length("text")).otherwise(F.col("n_chars"))
         scanned = scanned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
     return scanned.select(*[F.col(f"`{c}`") for c in docs.columns])
 
