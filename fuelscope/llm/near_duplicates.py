@@ -9,7 +9,7 @@ only classes are compared:
 2. of what is left, only the rarest values are joined on: two signatures with
    ``MIN_MATCHES`` equal coordinates always share one of them;
 3. each member of a posting list is paired with two members that the list elects
-   (its most central and a random one), never with all; pairs with enough equal coordinates are compared on their full
+   (its most central one and the first in a random order of all classes), never with all; pairs with enough equal coordinates are compared on their full
    shingle sets, best partners first;
 4. linked classes form components, and what a posting list still holds of different
    components is paired across them, unless what each shares with the list's central
@@ -26,7 +26,6 @@ columns are ignored; an empty table gives no rows.
 from __future__ import annotations
 
 import hashlib
-import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -114,7 +113,7 @@ def _elected_pairs(rare: DataFrame) -> DataFrame:
     posted = rare.select("class", "weight", F.explode("keys").alias("key"))
     elected = posted.groupBy("key").agg(
         F.max(F.struct("weight", "class")).alias("central"),
-        F.min(F.struct(F.xxhash64("key", "class"), "class")).alias("drawn"))
+        F.min(F.struct(F.xxhash64("class"), "class")).alias("drawn"))
     hubs = elected.select("key", F.explode(F.array_distinct(F.array("central.class", "drawn.class"))).alias("hub"))
     return posted.join(hubs, "key").where("class <> hub").select(*_ordered("class", "hub"))
 
@@ -175,8 +174,8 @@ def connected(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``class, component`` of every end of ``links`` (``a, b``); a component is named by one of its classes.
 
     ``known`` holds components found before, which the links may join. In each round
-    every component follows the first of its neighbours in a random order, and the
-    links are contracted: only those between components that are still apart remain.
+    every component follows its neighbour with the most links, unless it has more itself,
+    and the links are contracted: only those between components still apart remain.
     """
     ends = links.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     labels = ends.withColumn("component", F.col("class"))
@@ -184,22 +183,22 @@ def connected(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
         labels = known.select("class", "component").unionByName(labels.join(known, "class", "left_anti"))
     labels = saved(labels, "components")
     open_links = saved(_merged_ends(links.select("a", "b"), labels), "links")
-    for number in itertools.count():
-        if open_links.isEmpty():
-            return labels
-        both = open_links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link"))
+    while not open_links.isEmpty():
+        both = saved(open_links.unionByName(open_links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
 
-        def place(name: str) -> Column:
-            return F.struct(F.xxhash64(F.lit(number), name).alias("place"), F.col(name).alias("class"))
+        def place(name: str) -> Column:  # a hash settles ties, so that chains are cut at random
+            return F.struct("n", F.xxhash64(name).alias("hash"), F.col(name).alias("class"))
 
-        near = saved(both.select("link.a", "link.b").groupBy("a").agg(F.min(place("b")).alias("first")).select(
-            F.col("a").alias("class"), F.least("first", place("a"))["class"].alias("next")), "neighbours")
+        places = both.groupBy("a").agg(F.count("*").alias("n")).select("a", place("a").alias("own"))
+        best = both.join(places.select(F.col("a").alias("b"), F.col("own").alias("other")), "b").groupBy("a").agg(F.max("other").alias("other"))
+        near = saved(best.join(places, "a").select(F.col("a").alias("class"), F.greatest("own", "other")["class"].alias("next")), "neighbours")
         after = near.select(F.col("class").alias("next"), F.col("next").alias("component"))
         merged = saved(near.join(after, "next").select("class", "component"), "merged-components")
         moved = merged.select(F.col("class").alias("component"), F.col("component").alias("into"))
         labels = saved(labels.join(moved, "component", "left").select(
             "class", F.coalesce("into", "component").alias("component")), "components")
         open_links = saved(_merged_ends(open_links, merged), "links")
+    return labels
 
 
 def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
