@@ -103,7 +103,7 @@ class SqlBpe:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
                   for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         first, second, merged = (pa.array(c, pa.int32()) for c in zip(*merges))
@@ -159,7 +159,9 @@ class SqlBpe:
 
     def _encode_pieces(self, pieces: list[str]) -> list[str]:
         """Decimal ids, joined by blanks, of each piece."""
-        words = [[m.encode() for m in self.pattern.findall(p)] for p in pieces]
+        # A blank and letters, the usual piece, are one match of the pattern.
+        words = [[p.encode()] if p[1:].isalpha() and (p[0] == " " or p[0].isalpha())
+                 else [m.encode() for m in self.pattern.findall(p)] for p in pieces]
         return list(map(" ".join, self.words.encode(words)))
 
     def _decode_parts(self, parts: list[str]) -> list[bytes]:

@@ -48,7 +48,7 @@ class PieceEncoder:
         new = set().union(*split).difference(self.known)
         again = new.intersection(self.earlier)
         self.known.update((piece, self.earlier[piece]) for piece in again)
-        new = sorted(new - again)
+        new = list(new - again)
         self.known.update(zip(new, self.encode_many(new)))
         values = [list(map(self.known.__getitem__, pieces)) for pieces in split]
         for long in [p for p in new if len(p) > 200]:
