@@ -18,7 +18,8 @@ most-significant-digit radix sort whose passes run where the data is:
 
 Defined results: matches never cross documents; null and empty texts, and texts
 under ``WINDOW`` bytes, lose nothing; rows with equal ids never remove each
-other's bytes; a null id counts as the greatest; other columns are ignored.
+other's bytes; a null id counts as the greatest, as do ids from ``NO_ID`` on; other columns
+are ignored.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ from fuelscope.session import ship_package
 WINDOW = 50
 ANCHOR = 16
 LAST_ID = 2 ** 63 - 1
+# Texts without an id are told apart by 40 bits of their hash, added to this.
+NO_ID = 2 ** 63 - 2 ** 40
 
 _BYTE_CODE = np.random.default_rng(50).integers(1, 2 ** 63, 256, np.uint64)
 _STEP = 0x9E3779B97F4A7C15
@@ -104,7 +107,8 @@ def _segments(docs: DataFrame) -> DataFrame:
                 c[order] for c in (text, start, windows, anchor, segment, owner, tag))
             new = np.ones(len(order), bool)
             new[1:] = (anchor[1:] != anchor[:-1]) | (segment[1:] != segment[:-1])
-            settled = owner > owner[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+            rank = np.minimum(owner, NO_ID)
+            settled = rank > rank[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
             place = start << 25 | settled.astype(np.int64) << 24 | windows << 16 | tag
             # Settled segments need no company: they go anywhere.
             anchor = np.where(settled, mixed((place ^ owner).view(np.uint64)).view(np.int64), anchor)
@@ -142,8 +146,9 @@ def _sorted_windows(rows: pa.Table) -> pa.RecordBatch:
     active, group = _repeated(np.frombuffer(b"".join(contents), np.uint8), begin[row] + number,
                               np.unique(anchor, return_inverse=True)[1][row])
     earliest = np.full(int(group.max(initial=0)) + 1, LAST_ID)
-    np.minimum.at(earliest, group, ids[row[active]])
-    found = active[ids[row[active]] > earliest[group]]
+    rank = np.minimum(ids, NO_ID)[row[active]]
+    np.minimum.at(earliest, group, rank)
+    found = active[rank > earliest[group]]
     found.sort()
     first = np.ones(len(found), bool)
     first[1:] = (np.diff(found) > 1) | (row[found[1:]] != row[found[:-1]])
@@ -192,13 +197,15 @@ def without_repeated_windows(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans`` and ``kept`` (the remaining bytes) of every document."""
     ship_package(docs.sparkSession)
     # The tag tells apart different texts under one id.
-    keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"),
-                        F.pmod(F.xxhash64("text"), F.lit(65536)).alias("tag"), F.coalesce("text", F.lit("")).alias("text"))
+    digest = F.xxhash64("text")
+    without_id = F.lit(NO_ID) + F.shiftrightunsigned(digest, 24)
+    keyed = docs.select("doc_id", F.coalesce("doc_id", without_id).alias("id"),
+                        F.pmod(digest, F.lit(65536)).alias("tag"), F.coalesce("text", F.lit("")).alias("text"))
     same, anchor = Window.partitionBy("anchor", "segment"), Window.partitionBy("anchor")
     judged = (_segments(keyed)
               .withColumn("earliest", F.min("id").over(same))
               .withColumn("open", F.min("segment").over(anchor) != F.max("segment").over(anchor)))
-    repeated = F.expr("id > earliest OR (place & 16777216) <> 0")
+    repeated = F.expr(f"least(id, {NO_ID}) > earliest OR (place & 16777216) <> 0")
     marks = saved(judged.select(
         F.when(~repeated, F.col("anchor")).alias("anchor"),  # only compared segments need it
         "id", "place", repeated.alias("repeated"), F.expr("place & 65535").alias("tag"), "open")

@@ -63,6 +63,18 @@ def test_repeated_windows_of_odd_rows(spark, corpus, odd_texts):
     assert by_id[9].n_removed == 0
 
 
+def test_repeated_windows_of_many_texts_without_id(spark, corpus):
+    passage = prose(7, 20)
+    texts = [prose(5000 + i, 9) + (" " + passage if i % 2 else "") for i in range(3000)]
+    rows = without_repeated_windows(corpus([(1, passage)] + [(-1, t) for t in texts])).collect()
+    assert len(rows) == 3001
+    lost = {True: 0, False: 0}
+    for row in rows:
+        lost[row.n_removed > 0] += row.doc_id is None
+        assert row.doc_id == 1 or row.n_removed in (0, len(passage))
+    assert lost == {True: 1500, False: 1500}
+
+
 def _shingles(text):
     words = (text or "").lower().split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
