@@ -230,7 +230,9 @@ def secret_spans_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     scanned = with_secret_spans(documents_table(spark, base_dir).select("doc_id", "text"))
     spans = F.col("secret_spans")
     base = F.filter(spans, lambda s: s["kind"] < 3)
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
-              for k in range(3)]
-    return scanned.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    return scanned.select("doc_id", *map(count, range(3)), F.sha2(_listed(base), 256).alias("base_sha256"),
                           _listed(spans).alias("spans"))
