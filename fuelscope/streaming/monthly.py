@@ -108,7 +108,7 @@ def publish_batch(records: DataFrame, manifest: DataFrame, root: str, lateness_d
             F.count(F.lit(1)).alias("n"), F.sum("price").cast("decimal(38,4)").alias("sum")).persist()
         log = manifest.select("file_name", "load_id", "loaded_at").distinct()
         write_versions(sums.select(*MONTH_SUMS_SCHEMA.fieldNames()), log, dirs["sums"],
-                       key="file_name", version="load_id")
+                       key="file_name", version="load_id", foldered=False)
         sums.agg(F.max("month").alias("month")).filter(F.col("month").isNotNull()) \
             .write.mode("append").parquet(dirs["seen"])
         sums.unpersist()
