@@ -1,5 +1,6 @@
 """Streaming jobs: several micro-batches, a restart, and the batch answer at the end."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from fuelscope.plans.survey import current_rows, priced_rows
 from fuelscope.session import fresh_work_dir
 from fuelscope.streaming.landing import start_landing_stream
 from fuelscope.streaming.loads import read_current_table, read_product_stats, start_load_stream
-from fuelscope.streaming.monthly import monthly_means_stream, start_monthly_means
+from fuelscope.streaming.monthly import monthly_means_stream, publish_batch, start_monthly_means
 from fuelscope.streaming.sources import parquet_stream
 from tests.helpers import RECORD_DDL, manifest, record, sorted_rows
 from tests.test_current import _manifest, _records
@@ -71,6 +72,34 @@ def test_product_stats_retract_replaced_file(spark):
             assert stats == {"GNV": (1, 4.0)}
 
 
+def test_tables_after_each_load_of_a_backlog(spark):
+    from fuelscope.streaming.loads import apply_batch
+    records, loads, root = _records(spark), _manifest(spark), fresh_work_dir(spark, "test-backlog")
+    apply_batch(records, loads, root)
+    for at in loads.select("loaded_at", "load_id").distinct().collect():
+        so_far = loads.filter((F.col("loaded_at") < at.loaded_at) | (F.col("loaded_at") == at.loaded_at) & (F.col("load_id") <= at.load_id))
+        assert sorted_rows(read_current_table(spark, root, tuple(at))) == sorted_rows(current_rows(records, so_far))
+
+
+def test_product_stats_after_each_load_of_a_backlog(spark):
+    from fuelscope.streaming.loads import apply_batch, table_dirs
+    records = spark.createDataFrame([record(i, "a.csv", product="GNV", price_raw=f"{i},00") for i in (1, 2)], RECORD_DDL)
+    loads = manifest(spark, [(i, "a.csv", f"2021-0{i}-01 00:00:00") for i in (1, 2, 3)])
+    root = fresh_work_dir(spark, "test-backlog-stats")
+    apply_batch(records, loads, root)
+    stats = [[r.avg_price for r in read_product_stats(spark, root, (dt.datetime(2021, i, 1), i)).collect()] for i in (1, 2, 3)]
+    assert stats == [[1.0], [2.0], []]
+    assert not any("load_id=" in f for f in spark.read.parquet(f"{table_dirs(root)[1]}/data").inputFiles())
+
+
+def test_month_sums_share_files(spark):
+    records = spark.createDataFrame([record(i, f"{i}.csv", state=s, product="GNV", price_raw="2,00", collected_on="05/01/2021")
+                                     for i in range(30) for s in ("SP", "PE", "RJ")], RECORD_DDL)
+    root = fresh_work_dir(spark, "test-month-sums")
+    publish_batch(records, manifest(spark, [(i, f"{i}.csv", "2021-02-01 00:00:00") for i in range(30)]), root, 62)
+    assert len(spark.read.parquet(f"{root}/month_sums/data").inputFiles()) < 30
+
+
 def test_monthly_means_close_after_lateness(spark):
     rows = [record(1, "a.csv", state="SP", product="GNV", collected_on=d, price_raw=p)
             for d, p in [("05/01/2021", "2,00"), ("20/01/2021", "4,00"), ("03/02/2021", "5,00"),
