@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelscope.operators.current import latest_loads
-from fuelscope.session import fresh_work_dir, written
+from fuelscope.session import fresh_work_dir, small_scans, written
 
 
 class LoadStore:
@@ -21,8 +21,9 @@ class LoadStore:
         self.spark: SparkSession = records.sparkSession
         self.schema = records.schema
         self._path = fresh_work_dir(self.spark, "load-store")
-        (records.sortWithinPartitions("file_name", "load_id", "product", "state")
-         .write.partitionBy("file_name", "load_id").parquet(self._path))
+        with small_scans(self.spark):
+            (records.sortWithinPartitions("file_name", "load_id", "product", "state")
+             .write.partitionBy("file_name", "load_id").parquet(self._path))
 
     def rows(self) -> DataFrame:
         """All rows that are still stored."""
