@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 from fuelscope.operators.current import latest_loads
 from fuelscope.plans.loads import apply_loads, read_survey_table
 from fuelscope.plans.survey import current_rows
+from fuelscope.schema import RECORD_COLUMNS
 from fuelscope.session import fresh_work_dir
+from fuelscope.sources.tables import read_table
+from fuelscope.sources.versioned_table import data_path
 from tests.helpers import RECORD_DDL, manifest, record, sorted_rows
 
 
@@ -74,6 +77,29 @@ def test_header_only_reload_empties_file(spark):
     assert read_survey_table(spark, table).filter(F.col("file_name") == "a.csv").count() == 2
 
 
+def test_large_load_is_stored_from_small_pieces(spark):
+    # One load of 40,000 rows in one file of more than 32 MB, whose texts are made up for the
+    # test. Sorting a piece of it at a time keeps a task's rows in memory.
+    base, table = fresh_work_dir(spark, "test-input"), fresh_work_dir(spark, "test-table")
+    manifest(spark, [(1, "a.csv", "2021-01-01 00:00:00")]).write.parquet(f"{base}/load_manifest.parquet")
+    texts = [F.concat(*[F.sha2(F.concat_ws("-", "id", F.lit(f"{name}{part}")), 512) for part in range(2)]).alias(name)
+             for name in ("station", "street", "district", "brand")]
+    rows = spark.range(0, 40_000, 1, 1).select("id", *texts)
+    stored = [F.lit(1).cast("long").alias("load_id"), F.lit("a.csv").alias("file_name")]
+    stored += [F.col(c) if c in rows.columns else F.col("id").cast("string").alias(c)
+               for c in RECORD_COLUMNS if c not in ("load_id", "file_name")]
+    (rows.select(*stored).write.option("parquet.block.size", 4 << 20).option("compression", "none")
+     .parquet(f"{base}/survey_records.parquet"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")   # as on an input much larger than the cluster
+    try:
+        apply_loads(read_table(spark, base, "survey_records"), read_table(spark, base, "load_manifest"), table)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert read_survey_table(spark, table).count() == 40_000
+    pieces = spark.read.parquet(data_path(table)).groupBy(F.input_file_name()).count().collect()
+    assert len(pieces) >= 3 and max(n for _, n in pieces) <= 20_000
+
+
 def test_versioned_reads_prune_superseded_partitions(spark):
     from pyspark.sql import types as T
     from fuelscope.sources.versioned_table import read_current, write_versions
